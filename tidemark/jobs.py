@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import alerts, checks, metrics, models, routing, rules
+from tidemark.schemas import QUARANTINE
 from tidemark.plans.flagship import feed_to_daily_metrics as _feed_to_daily_metrics
 from tidemark.session import prepare
 from tidemark.sources import feed as feed_src
@@ -261,3 +262,156 @@ def alert_failed_stage(spark, folder):
     except Exception as err:  # the contract report could not be built
         contracts = err
     return alerts.alert_failed_stage(t.ingest_runs, refresh, contracts)
+
+
+# Jobs that write ---------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, folder: str, label: str):
+    from tidemark.session import new_work_folder
+    from tidemark.sources.warehouse import Warehouse
+
+    prepare(spark)
+    return Warehouse(spark, new_work_folder(spark, label), base=folder)
+
+
+def ingestion_summary(spark, folder):
+    from tidemark.plans.ingest import State
+    from tidemark.plans import ingest
+
+    wh = _warehouse(spark, folder, "ingestion-summary")
+    return ingest.ingestion_summary(State.of(wh))
+
+
+def incremental_ingest(spark, folder):
+    from tidemark.plans import ingest
+
+    return ingest.incremental_ingest(_warehouse(spark, folder, "incremental-ingest"), "incremental-ingest")
+
+
+def strict_gate(spark, folder):
+    from tidemark.plans import ingest
+
+    return ingest.strict_gate(ingest.State.of(_warehouse(spark, folder, "strict-gate")))
+
+
+def strict_ingest(spark, folder):
+    from tidemark.plans import ingest
+
+    return ingest.strict_ingest(_warehouse(spark, folder, "strict-ingest"), "strict-ingest")
+
+
+def backfill_reset(spark, folder, pipeline_name: str | None = None):
+    """Backfill one pipeline; by default the first pipeline by name."""
+    from tidemark.plans import ingest
+
+    wh = _warehouse(spark, folder, "backfill")
+    if pipeline_name is None:
+        pipeline_name = wh.read("feed_pages").agg(F.min("pipeline_name")).first()[0]
+    return ingest.backfill_reset(wh, pipeline_name, "backfill")
+
+
+def _routed_all(wh, keep=("payload", "occurred_at")):
+    from tidemark.plans.ingest import effective_processed
+
+    return routing.route(wh.read("feed_events"), effective_processed(wh.read("processed_event_ids"), None), keep=keep)
+
+
+def bronze_idempotent_append(spark, folder):
+    from tidemark.plans.ingest import new_bronze_rows
+    from tidemark.operators.rules import DEFAULT_NOW
+
+    wh = _warehouse(spark, folder, "bronze-append")
+
+    def rows(_):
+        routed = _routed_all(wh)
+        return new_bronze_rows(routed.where(F.col("outcome") == "accepted"), wh.read("raw_events"), DEFAULT_NOW)
+
+    staged = wh.staged("bronze-append", [("rows", rows)])["rows"].drop("winner_pipeline")
+    wh.append("raw_events", staged, key=["event_id"])
+    return staged
+
+
+def quarantine_idempotent_append(spark, folder):
+    from tidemark.plans.flagship import routed_quarantine_rows
+    from tidemark.operators.rules import DEFAULT_NOW
+
+    wh = _warehouse(spark, folder, "quarantine-append")
+    key = ["pipeline_name", "event_id", "run_id"]
+
+    def rows(_):
+        routed = _routed_all(wh)
+        q = routed_quarantine_rows(routed.where(F.col("outcome") == "quarantined"), "quarantine-append", DEFAULT_NOW)
+        return q.join(wh.read("quarantine_events").select(*key).distinct(), key, "left_anti")
+
+    staged = wh.staged("quarantine-append", [("rows", rows)])["rows"]
+    wh.append("quarantine_events", staged, key=key)
+    return staged.select(*QUARANTINE.fieldNames())
+
+
+def processed_ids_union(spark, folder):
+    from tidemark.operators.rules import DEFAULT_NOW
+
+    wh = _warehouse(spark, folder, "processed-union")
+
+    def pairs(_):
+        routed = _routed_all(wh, keep=())
+        handled = routed.where(F.col("outcome").isin("accepted", "quarantined")).select(
+            "pipeline_name", F.col("_key").alias("event_id")).distinct()
+        old = wh.read("processed_event_ids").select("pipeline_name", "event_id").distinct().withColumn("_old", F.lit(True))
+        both = handled.join(old, ["pipeline_name", "event_id"], "full")
+        return both.select("pipeline_name", "event_id", F.col("_old").isNull().alias("is_new"))
+
+    staged = wh.staged("processed-union", [("pairs", pairs)])["pairs"]
+    new = staged.where(F.col("is_new")).select("pipeline_name", "event_id",
+                                               F.lit(DEFAULT_NOW).cast("timestamp").alias("processed_at"))
+    wh.append("processed_event_ids", new, key=["pipeline_name", "event_id"])
+    return staged
+
+
+def checkpoint_upsert(spark, folder):
+    from tidemark.operators.rules import DEFAULT_NOW
+
+    wh = _warehouse(spark, folder, "checkpoint-upsert")
+
+    def cursors(_):
+        rng = feed_src.page_range(wh.read("feed_pages"), wh.read("pipeline_checkpoints"), wh.read("feed_events"))
+        return rng.where(F.col("pages_read") > 0).select(
+            "pipeline_name", F.col("final_cursor").alias("cursor"), F.lit(DEFAULT_NOW).cast("timestamp").alias("updated_at"),
+            (F.col("current_seq") + 1).alias("run_seq"))
+
+    staged = wh.staged("checkpoint-upsert", [("cursors", cursors)])["cursors"]
+    wh.append("pipeline_checkpoints", staged, key=["pipeline_name", "run_seq"])
+    names = wh.read("pipeline_checkpoints").select("pipeline_name").unionByName(
+        wh.read("feed_pages").select("pipeline_name")).distinct()
+    cur = feed_src.latest_checkpoints(wh.read("pipeline_checkpoints"))
+    return names.join(cur, "pipeline_name", "left").select(
+        "pipeline_name", F.coalesce(F.col("cursor"), F.lit("")).alias("cursor"),
+        F.coalesce(F.col("run_seq"), F.lit(0)).cast("long").alias("run_seq"))
+
+
+def quarantine_jsonl_sink(spark, folder):
+    wh = _warehouse(spark, folder, "quarantine-files")
+    routed = _routed_all(wh)
+    lines = quarantine_files.quarantine_lines(routed.where(F.col("outcome") == "quarantined"), "quarantine-files")
+    out = f"{wh.root}/quarantine_files"
+    quarantine_files.write_quarantine_lines(lines, out)
+    return lines
+
+
+def medallion_refresh(spark, folder):
+    """The refresh's twelve-row test report; gold is published only when every test passes."""
+    from tidemark.plans import refresh
+
+    return refresh.medallion_refresh(_warehouse(spark, folder, "refresh")).report
+
+
+def daily_batch_run(spark, folder):
+    from tidemark.plans import refresh
+
+    return refresh.daily_batch_run(_warehouse(spark, folder, "daily-batch"), "daily-batch")
+
+
+def quarantine_replay(spark, folder):
+    from tidemark.plans import replay
+
+    return replay.quarantine_replay(_warehouse(spark, folder, "replay"), "replay")

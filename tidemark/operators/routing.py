@@ -46,16 +46,24 @@ def route(
     validate: bool = True,
     keep: Sequence[str] = (),
     extra_seen: DataFrame | None = None,
+    trusted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Route feed rows; returns ROUTE_COLUMNS plus ``_key``, ``_ts`` and the ``keep`` columns.
 
     ``extra_seen`` holds further ``(pipeline_name, _key)`` pairs to treat as
-    processed, such as IDs that an earlier micro-batch routed.
+    processed, such as IDs that an earlier micro-batch routed.  Rows whose
+    ID is in ``trusted_ids`` (column ``event_id``) skip validation.
     """
     checked = with_first_failure(with_record_checks(feed, now, max_age), max_age)
     if not validate:
         checked = checked.withColumn("first_rule", F.lit(None).cast("string")).withColumn(
             "first_message", F.lit(None).cast("string"))
+    if trusted_ids is not None:
+        trusted = trusted_ids.select("event_id").distinct().withColumn("_trusted", F.lit(True))
+        checked = checked.join(trusted, "event_id", "left")
+        skip = F.coalesce(F.col("_trusted"), F.lit(False))
+        checked = checked.withColumn("first_rule", F.when(~skip, F.col("first_rule"))).withColumn(
+            "first_message", F.when(~skip, F.col("first_message")))
     cols = ["pipeline_name", "page_no", "pos", "event_id", "_key", "_ts", "first_rule", "first_message", *keep]
     in_page = Window.partitionBy("pipeline_name", "_key", "page_no").orderBy("pos")
     numbered = checked.select(
