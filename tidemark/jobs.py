@@ -415,3 +415,36 @@ def quarantine_replay(spark, folder):
     from tidemark.plans import replay
 
     return replay.quarantine_replay(_warehouse(spark, folder, "replay"), "replay")
+
+
+# Streaming ---------------------------------------------------------------------
+
+def stream_dedup(spark, folder):
+    from tidemark.streaming import jobs as streams
+
+    wh = _warehouse(spark, folder, "stream-dedup")
+    return streams.stream_dedup(spark, wh, f"{folder}/feed_events.parquet")
+
+
+def stream_quarantine_counts(spark, folder):
+    from tidemark.streaming import jobs as streams
+
+    wh = _warehouse(spark, folder, "stream-quarantine-counts")
+    return streams.stream_quarantine_counts(spark, wh, f"{folder}/quarantine_events.parquet")
+
+
+def stream_daily_metrics(spark, folder):
+    from tidemark.sources.warehouse import Warehouse
+    from tidemark.session import new_work_folder
+    from tidemark.streaming import jobs as streams
+
+    prepare(spark)
+    wh = Warehouse(spark, new_work_folder(spark, "stream-daily"), base=None)
+    return streams.stream_daily_metrics(spark, wh, f"{folder}/raw_events.parquet", f"{folder}/quarantine_events.parquet")
+
+
+def stream_ingest(spark, folder):
+    from tidemark.streaming import jobs as streams
+
+    wh = _warehouse(spark, folder, "stream-ingest")
+    return streams.stream_ingest(spark, wh, f"{folder}/feed_pages.parquet")

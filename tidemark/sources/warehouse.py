@@ -66,6 +66,9 @@ class Warehouse:
                 for f in schema.fields]))
         if self.exists(self.location(name)):
             parts.append(self.spark.read.schema(schema).parquet(self.location(name)))
+        batches = self._committed_batches(name)
+        if batches:
+            parts.append(self.spark.read.schema(schema).parquet(*batches))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -87,6 +90,33 @@ class Warehouse:
             out = out.join(self.read(name).select(*key).distinct(), key, "left_anti")
         out.write.mode("append").parquet(self.location(name))
 
+    def append_batch(self, name: str, rows: DataFrame, batch_key: str) -> None:
+        """Append a batch of rows exactly once per ``batch_key``, for tables without a row key.
+
+        The batch is written to its own attempt folder; Spark's ``_SUCCESS``
+        marks it complete, readers take the first complete attempt, and a
+        replayed batch that already has one writes nothing.
+        """
+        bdir = f"{self.location(name)}/_batches/{batch_key}"
+        for attempt in self.list_dirs(bdir):
+            if self.exists(f"{bdir}/{attempt}/_SUCCESS"):
+                return
+        schema = table_schema(name)
+        out = rows.select(*[
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields])
+        out.write.parquet(f"{bdir}/attempt-{uuid.uuid4().hex[:12]}")
+
+    def _committed_batches(self, name: str) -> list[str]:
+        bdir = f"{self.location(name)}/_batches"
+        paths = []
+        for key in self.list_dirs(bdir):
+            for attempt in self.list_dirs(f"{bdir}/{key}"):
+                if self.exists(f"{bdir}/{key}/{attempt}/_SUCCESS"):
+                    paths.append(f"{bdir}/{key}/{attempt}")
+                    break
+        return paths
+
     # staging -----------------------------------------------------------------
     def staged(self, run_id: str, build: list) -> dict[str, DataFrame]:
         """Write each step of ``build`` once per run and read it back.
