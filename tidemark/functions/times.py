@@ -8,41 +8,49 @@ without an offset is UTC.  Fractions beyond microseconds are truncated.
 
 from pyspark.sql import Column, functions as F
 
+_DAY_MICROS = 86_400_000_000
 ISO_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 
-def _part(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, ISO_PATTERN, i)
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_iso_utc(c: Column) -> Column:
-    """Parse ISO text to a UTC timestamp; NULL when the text is not valid."""
+    """Parse ISO text to a UTC timestamp; NULL when the text is not valid.
+
+    One regular-expression match checks the shape; the fields then sit at
+    fixed positions (the fraction between position 21 and the offset), so
+    they are cut out with substrings.
+    """
     ok = c.rlike(ISO_PATTERN)
-    year = F.substring(c, 1, 4).try_cast("int")
-    month = F.substring(c, 6, 2).try_cast("int")
-    day = F.substring(c, 9, 2).try_cast("int")
-    hh, mm, ss = _part(c, 4), _part(c, 5), _part(c, 6)
-    frac = _part(c, 7)
-    offset = _part(c, 8)
-    hour = F.when(hh == "", F.lit(0)).otherwise(hh.try_cast("int"))
-    minute = F.when(mm == "", F.lit(0)).otherwise(mm.try_cast("int"))
-    second = F.when(ss == "", F.lit(0)).otherwise(ss.try_cast("int"))
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"))
-    off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(F.length(offset) == 6, F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
-    off_m = F.when(F.length(offset) == 6, F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
+    n = F.length(c)
+    has_time = n >= 16
+    has_sec = has_time & (F.substring(c, 17, 1) == ":")
+    ends_z = F.substring(c, -1, 1) == "Z"
+    has_off = has_time & (n >= 22) & F.substring(c, -6, 1).isin("+", "-")
+    hour = F.when(has_time, _int(F.substring(c, 12, 2))).otherwise(F.lit(0))
+    minute = F.when(has_time, _int(F.substring(c, 15, 2))).otherwise(F.lit(0))
+    second = F.when(has_sec, _int(F.substring(c, 18, 2))).otherwise(F.lit(0))
+    frac_end = n - F.when(ends_z, F.lit(1)).when(has_off, F.lit(6)).otherwise(F.lit(0))
+    frac_len = F.when(has_sec & (F.substring(c, 20, 1) == "."), frac_end - 20).otherwise(F.lit(0))
+    frac = F.substr(c, F.lit(21), F.least(frac_len, F.lit(6)))
+    micros = F.when(frac_len > 0, _int(F.rpad(frac, 6, "0"))).otherwise(F.lit(0))
+    off_sign = F.when(F.substring(c, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h = F.when(has_off, _int(F.substring(c, -5, 2))).otherwise(F.lit(0))
+    off_m = F.when(has_off, _int(F.substring(c, -2, 2))).otherwise(F.lit(0))
+    year = _int(F.substring(c, 1, 4))
     in_range = (
         (year >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59) & (off_h <= 23) & (off_m <= 59)
     )
-    wall = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    utc_micros = (
-        F.unix_micros(wall) + micros.cast("long")
-        - off_sign.cast("long") * (off_h.cast("long") * 3600 + off_m.cast("long") * 60) * 1_000_000
-    )
-    return F.when(ok & in_range & wall.isNotNull(), F.timestamp_micros(utc_micros))
+    # A real calendar date, as days since the epoch; time zone free.
+    days = F.unix_date(F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")).cast("long")
+    clock = (hour.cast("long") * 60 + minute) * 60 + second - off_sign * (off_h * 3600 + off_m * 60)
+    utc_micros = days * _DAY_MICROS + clock * 1_000_000 + micros
+    return F.when(ok & in_range, F.timestamp_micros(utc_micros))
 
 
 def iso_z_text(ts: Column) -> Column:
@@ -54,9 +62,6 @@ def iso_z_text(ts: Column) -> Column:
     ).otherwise(F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0"), F.lit("Z")))
 
 
-_DAY_MICROS = 86_400_000_000
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_MICROS).try_cast("int"))

@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large files scans in a few tasks, and the
+    per-row parsing that follows would run on a few cores.  Tables of many
+    files are left as they are, so at scale this costs nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TableFolder:
     """Read the named tables of a folder; each read is lazy and prunes columns and filters."""
 
@@ -16,7 +29,7 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread(self.spark.read.parquet(self.path(name)))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
