@@ -19,8 +19,12 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import datetime as dt
+
     if v is None:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -28,9 +32,11 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
     if isinstance(v, Decimal):
-        return float(v)
+        v = float(v)
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.10g}")
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(f"{float(v):.10g}")
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
