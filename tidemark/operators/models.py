@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.sources.tables import spread
 from tidemark.functions import (
     payload_has_key,
     payload_keys,
@@ -51,7 +52,7 @@ def silver_events(bronze: DataFrame, quarantine: DataFrame, releases: DataFrame
     optimizer cannot move it below the exclusion: only kept rows can fail.
     """
     hidden = hidden_ids(quarantine, releases).withColumn("_hidden", F.lit(True))
-    kept = payload_key_filter(bronze).join(hidden, "event_id", "left")
+    kept = payload_key_filter(spread(bronze)).join(hidden, "event_id", "left")
     kept = kept.withColumn("_v", payload_value(F.col("payload")))
     visible = F.col("_hidden").isNull()
     guard = F.when(visible & ~value_is_number(F.col("_v")),

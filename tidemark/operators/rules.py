@@ -23,6 +23,7 @@ from tidemark.functions import (
     payload_keys,
 )
 from tidemark.schemas import FAILURE
+from tidemark.sources.tables import spread
 
 DEFAULT_NOW = datetime(2026, 7, 15, 12, 0, 0, tzinfo=timezone.utc)
 DEFAULT_MAX_AGE = timedelta(days=30)
@@ -59,7 +60,7 @@ def with_record_checks(
     """
     cutoff = now - max_age
     keys = payload_keys(F.col("payload"))
-    df = feed.withColumn("_key", id_key(F.col("event_id"))).withColumn("_ts", parse_iso_utc(F.col("occurred_at")))
+    df = spread(feed).withColumn("_key", id_key(F.col("event_id"))).withColumn("_ts", parse_iso_utc(F.col("occurred_at")))
     df = df.withColumn("_keys", keys)
     schema_msg = (
         F.when(is_blank(F.col("event_id")), F.lit(MSG_ID_BLANK))

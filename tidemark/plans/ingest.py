@@ -155,12 +155,14 @@ def stage_run(
     trusted_ids: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Route and stage a run under its ID (reused as is on a retry)."""
-    def routed(_):
-        return plan_routing(state, now, max_pages=max_pages, validate=validate, trusted_ids=trusted_ids)[1]
-
     def ranges(_):
         return page_range(state.pages, state.checkpoints, state.feed, max_pages)
 
+    def routed(done):
+        rows = pages_in_range(state.feed, done["ranges"])
+        processed = effective_processed(state.processed, state.resets)
+        return route(rows, processed, now, validate=validate, keep=("payload", "occurred_at"), trusted_ids=trusted_ids)
+
     def bronze(done):
         return new_bronze_rows(done["routed"].where(F.col("outcome") == "accepted"), state.bronze, now)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core.
 
-    A table stored as a few large files scans in a few tasks, and the
-    per-row parsing that follows would run on a few cores.  Tables of many
-    files are left as they are, so at scale this costs nothing.
+    A table stored as a few large files scans in a few tasks, and per-row
+    parsing (JSON payloads, ISO times) would then run on a few cores.
+    Operators that parse call this first; inputs of many files are left as
+    they are, so at scale it costs nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -29,7 +30,7 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return spread(self.spark.read.parquet(self.path(name)))
+        return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
