@@ -94,6 +94,12 @@ def feed_lateness_quantiles(spark, folder):
     return metrics.feed_lateness_quantiles(t.feed_events, t.feed_pages)
 
 
+def bronze_ordered_scan(spark, folder):
+    from tidemark.sources.bronze import bronze_ordered_scan as scan
+
+    return scan(_tables(spark, folder).raw_events)
+
+
 # Silver and gold -------------------------------------------------------------
 
 def payload_key_filter(spark, folder):
