@@ -21,8 +21,10 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     import datetime as dt
 
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):

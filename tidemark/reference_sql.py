@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file beside an operator states one query's result over
 the tables as views under their own names.  ``{other}`` inside a file
-includes ``other.sql`` as a subquery.
+includes ``other.sql`` as a subquery; ``{other@rows}`` includes it with
+the feed table ``feed_events`` replaced by the relation ``rows``.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ def reference_sql(name: str) -> str:
     text = files[name].read_text()
 
     def expand(m: re.Match) -> str:
-        inner = m.group(1)
-        return reference_sql(inner) if inner in files else m.group(0)
+        inner, rows = m.group(1), m.group(2)
+        if inner not in files:
+            return m.group(0)
+        sql = reference_sql(inner)
+        return re.sub(r"\bfeed_events\b", rows, sql) if rows else sql
 
-    return re.sub(r"\{([a-z_]+)\}", expand, text)
+    return re.sub(r"\{([a-z_]+)(?:@([a-z_]+))?\}", expand, text)
 
 
 def available() -> list[str]:
