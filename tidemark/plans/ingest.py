@@ -119,18 +119,31 @@ def commit_run(
     staged: dict[str, DataFrame],
     now: datetime,
     quarantine: bool = True,
+    retry: bool | None = None,
 ) -> None:
-    """Append the staged run in order; each append skips keys already stored."""
+    """Append the staged run in order.
+
+    On a retry (the staging of an earlier attempt is reused) each append
+    skips keys already stored.  A first attempt cannot meet its own keys:
+    its run ID and run_seq are new and its bronze rows were checked against
+    bronze when staged, so it appends without the extra anti-joins.
+    """
+    if retry is None:
+        retry = not getattr(staged, "fresh", False)
+
+    def keyed(cols: list[str]) -> list[str] | None:
+        return cols if retry else None
+
     routed, bronze_rows, summary = staged["routed"], staged["bronze"], staged["summary"]
     seq = summary.select("pipeline_name", (F.col("current_seq") + 1).alias("run_seq"))
     if quarantine:
         q = routed_quarantine_rows(routed.where(F.col("outcome") == "quarantined"), run_id, now)
-        wh.append("quarantine_events", q, key=["pipeline_name", "event_id", "run_id"])
-    wh.append("raw_events", bronze_rows.drop("winner_pipeline"), key=["event_id"])
+        wh.append("quarantine_events", q, key=keyed(["pipeline_name", "event_id", "run_id"]))
+    wh.append("raw_events", bronze_rows.drop("winner_pipeline"), key=keyed(["event_id"]))
     handled = routed.where(F.col("outcome").isin("accepted", "quarantined")).select(
         "pipeline_name", F.col("_key").alias("event_id")).distinct()
     ids = handled.join(seq, "pipeline_name").withColumn("processed_at", F.lit(now).cast("timestamp"))
-    wh.append("processed_event_ids", ids, key=["pipeline_name", "event_id", "run_seq"])
+    wh.append("processed_event_ids", ids, key=keyed(["pipeline_name", "event_id", "run_seq"]))
     last = _next_run_seq(wh.read("ingest_runs"))
     run_rows = summary.join(last, "pipeline_name", "left").select(
         "pipeline_name", F.lit(run_id).alias("run_id"),
@@ -138,11 +151,11 @@ def commit_run(
         F.lit(now).cast("timestamp").alias("started_at"), F.lit(now).cast("timestamp").alias("finished_at"),
         F.lit("succeeded").alias("status"), "pages_read", "records_ingested", "duplicates_skipped",
         "records_quarantined", "records_inserted", "final_cursor", F.lit(None).cast("string").alias("error_message"))
-    wh.append("ingest_runs", run_rows, key=["pipeline_name", "run_id"])
+    wh.append("ingest_runs", run_rows, key=keyed(["pipeline_name", "run_id"]))
     cursors = summary.where(F.col("pages_read") > 0).select(
         "pipeline_name", F.col("final_cursor").alias("cursor"), F.lit(now).cast("timestamp").alias("updated_at"),
         (F.col("current_seq") + 1).alias("run_seq"))
-    wh.append("pipeline_checkpoints", cursors, key=["pipeline_name", "run_seq"])
+    wh.append("pipeline_checkpoints", cursors, key=keyed(["pipeline_name", "run_seq"]))
 
 
 def stage_run(
@@ -247,7 +260,8 @@ def strict_ingest(wh: Warehouse, run_id: str, now: datetime = DEFAULT_NOW) -> Da
     staged = wh.staged(run_id, [("gate", gate), ("ranges", ranges), ("routed", routed), ("bronze", bronze),
                                 ("summary", summary)])
     ok = staged["summary"].where(F.col("passed"))
-    commit_run(wh, run_id, {"routed": staged["routed"], "bronze": staged["bronze"], "summary": ok}, now, quarantine=False)
+    commit_run(wh, run_id, {"routed": staged["routed"], "bronze": staged["bronze"], "summary": ok}, now,
+               quarantine=False, retry=not staged.fresh)
     s = staged["summary"]
     failed = ~F.col("passed")
     zero = F.lit(0).cast("long")

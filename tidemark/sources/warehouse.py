@@ -26,6 +26,12 @@ def table_schema(name: str) -> T.StructType:
     return T.StructType(list(base.fields) + EXTRA_COLUMNS.get(name, []))
 
 
+class Staged(dict):
+    """Staged frames by name; ``fresh`` is False when an earlier attempt of the run is reused."""
+
+    fresh: bool = True
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -118,7 +124,7 @@ class Warehouse:
         return paths
 
     # staging -----------------------------------------------------------------
-    def staged(self, run_id: str, build: list) -> dict[str, DataFrame]:
+    def staged(self, run_id: str, build: list) -> Staged:
         """Write each step of ``build`` once per run and read it back.
 
         ``build`` is a list of ``(name, make)``; ``make`` receives the frames
@@ -128,9 +134,11 @@ class Warehouse:
         run_dir = f"{self.root}/_staging/{run_id}"
         for attempt in self.list_dirs(run_dir):
             if self.exists(f"{run_dir}/{attempt}/_COMPLETE"):
-                return {n: self.spark.read.parquet(f"{run_dir}/{attempt}/{n}") for n, _ in build}
+                reused = Staged({n: self.spark.read.parquet(f"{run_dir}/{attempt}/{n}") for n, _ in build})
+                reused.fresh = False
+                return reused
         attempt_dir = f"{run_dir}/attempt-{uuid.uuid4().hex[:12]}"
-        done: dict[str, DataFrame] = {}
+        done = Staged()
         for name, make in build:
             make(done).write.parquet(f"{attempt_dir}/{name}")
             done[name] = self.spark.read.parquet(f"{attempt_dir}/{name}")
