@@ -43,7 +43,7 @@ def replay_plan(fixes: DataFrame, quarantine: DataFrame, bronze: DataFrame, now:
     checked = checked.join(winner, "event_id", "left")
     landed = F.coalesce(F.col("passed") & (F.col("fix_id") == F.col("_winner")), F.lit(False))
     return checked.select(
-        "fix_id", *KEY, "matched", "passed", F.when(F.col("matched"), F.col("first_rule")).alias("failed_rule"),
+        "fix_id", *KEY, "matched", "passed", F.col("first_rule").alias("failed_rule"),
         landed.alias("landed"), F.col("_ts").alias("fixed_occurred_at"), F.col("payload").alias("fixed_payload"))
 
 
