@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import alerts, checks, metrics, models, routing, rules
-from tidemark.schemas import QUARANTINE
+from tidemark.operators.rules import DEFAULT_NOW
+from tidemark.plans import ingest, refresh, replay
 from tidemark.plans.flagship import feed_to_daily_metrics as _feed_to_daily_metrics
-from tidemark.session import prepare
+from tidemark.plans.flagship import routed_quarantine_rows
+from tidemark.plans.ingest import effective_processed, new_bronze_rows
+from tidemark.schemas import QUARANTINE
+from tidemark.session import new_work_folder, prepare
 from tidemark.sources import feed as feed_src
 from tidemark.sources import quarantine_files
+from tidemark.sources.bronze import bronze_ordered_scan as _bronze_ordered_scan
 from tidemark.sources.tables import TableFolder
+from tidemark.sources.warehouse import Warehouse
+from tidemark.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -95,9 +102,7 @@ def feed_lateness_quantiles(spark, folder):
 
 
 def bronze_ordered_scan(spark, folder):
-    from tidemark.sources.bronze import bronze_ordered_scan as scan
-
-    return scan(_tables(spark, folder).raw_events)
+    return _bronze_ordered_scan(_tables(spark, folder).raw_events)
 
 
 # Silver and gold -------------------------------------------------------------
@@ -273,43 +278,29 @@ def alert_failed_stage(spark, folder):
 # Jobs that write ---------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, folder: str, label: str):
-    from tidemark.session import new_work_folder
-    from tidemark.sources.warehouse import Warehouse
-
     prepare(spark)
     return Warehouse(spark, new_work_folder(spark, label), base=folder)
 
 
 def ingestion_summary(spark, folder):
-    from tidemark.plans.ingest import State
-    from tidemark.plans import ingest
-
     wh = _warehouse(spark, folder, "ingestion-summary")
-    return ingest.ingestion_summary(State.of(wh))
+    return ingest.ingestion_summary(ingest.State.of(wh))
 
 
 def incremental_ingest(spark, folder):
-    from tidemark.plans import ingest
-
     return ingest.incremental_ingest(_warehouse(spark, folder, "incremental-ingest"), "incremental-ingest")
 
 
 def strict_gate(spark, folder):
-    from tidemark.plans import ingest
-
     return ingest.strict_gate(ingest.State.of(_warehouse(spark, folder, "strict-gate")))
 
 
 def strict_ingest(spark, folder):
-    from tidemark.plans import ingest
-
     return ingest.strict_ingest(_warehouse(spark, folder, "strict-ingest"), "strict-ingest")
 
 
 def backfill_reset(spark, folder, pipeline_name: str | None = None):
     """Backfill one pipeline; by default the first pipeline by name."""
-    from tidemark.plans import ingest
-
     wh = _warehouse(spark, folder, "backfill")
     if pipeline_name is None:
         pipeline_name = wh.read("feed_pages").agg(F.min("pipeline_name")).first()[0]
@@ -317,15 +308,10 @@ def backfill_reset(spark, folder, pipeline_name: str | None = None):
 
 
 def _routed_all(wh, keep=("payload", "occurred_at")):
-    from tidemark.plans.ingest import effective_processed
-
     return routing.route(wh.read("feed_events"), effective_processed(wh.read("processed_event_ids"), None), keep=keep)
 
 
 def bronze_idempotent_append(spark, folder):
-    from tidemark.plans.ingest import new_bronze_rows
-    from tidemark.operators.rules import DEFAULT_NOW
-
     wh = _warehouse(spark, folder, "bronze-append")
 
     def rows(_):
@@ -338,9 +324,6 @@ def bronze_idempotent_append(spark, folder):
 
 
 def quarantine_idempotent_append(spark, folder):
-    from tidemark.plans.flagship import routed_quarantine_rows
-    from tidemark.operators.rules import DEFAULT_NOW
-
     wh = _warehouse(spark, folder, "quarantine-append")
     key = ["pipeline_name", "event_id", "run_id"]
 
@@ -355,8 +338,6 @@ def quarantine_idempotent_append(spark, folder):
 
 
 def processed_ids_union(spark, folder):
-    from tidemark.operators.rules import DEFAULT_NOW
-
     wh = _warehouse(spark, folder, "processed-union")
 
     def pairs(_):
@@ -375,8 +356,6 @@ def processed_ids_union(spark, folder):
 
 
 def checkpoint_upsert(spark, folder):
-    from tidemark.operators.rules import DEFAULT_NOW
-
     wh = _warehouse(spark, folder, "checkpoint-upsert")
 
     def cursors(_):
@@ -406,51 +385,35 @@ def quarantine_jsonl_sink(spark, folder):
 
 def medallion_refresh(spark, folder):
     """The refresh's twelve-row test report; gold is published only when every test passes."""
-    from tidemark.plans import refresh
-
     return refresh.medallion_refresh(_warehouse(spark, folder, "refresh")).report
 
 
 def daily_batch_run(spark, folder):
-    from tidemark.plans import refresh
-
     return refresh.daily_batch_run(_warehouse(spark, folder, "daily-batch"), "daily-batch")
 
 
 def quarantine_replay(spark, folder):
-    from tidemark.plans import replay
-
     return replay.quarantine_replay(_warehouse(spark, folder, "replay"), "replay")
 
 
 # Streaming ---------------------------------------------------------------------
 
 def stream_dedup(spark, folder):
-    from tidemark.streaming import jobs as streams
-
     wh = _warehouse(spark, folder, "stream-dedup")
     return streams.stream_dedup(spark, wh, f"{folder}/feed_events.parquet")
 
 
 def stream_quarantine_counts(spark, folder):
-    from tidemark.streaming import jobs as streams
-
     wh = _warehouse(spark, folder, "stream-quarantine-counts")
     return streams.stream_quarantine_counts(spark, wh, f"{folder}/quarantine_events.parquet")
 
 
 def stream_daily_metrics(spark, folder):
-    from tidemark.sources.warehouse import Warehouse
-    from tidemark.session import new_work_folder
-    from tidemark.streaming import jobs as streams
-
     prepare(spark)
     wh = Warehouse(spark, new_work_folder(spark, "stream-daily"), base=None)
     return streams.stream_daily_metrics(spark, wh, f"{folder}/raw_events.parquet", f"{folder}/quarantine_events.parquet")
 
 
 def stream_ingest(spark, folder):
-    from tidemark.streaming import jobs as streams
-
     wh = _warehouse(spark, folder, "stream-ingest")
     return streams.stream_ingest(spark, wh, f"{folder}/feed_pages.parquet")
