@@ -75,7 +75,28 @@ def test_stream_quarantine_counts(spark, sf001):
 def test_stream_daily_metrics_equals_batch_gold(spark, sf001):
     t = TableFolder(spark, sf001)
     expected = sorted(map(tuple, models.daily_event_metrics(models.silver_events(t.raw_events, t.quarantine_events)).collect()))
-    got = streams.stream_daily_metrics(spark, fresh_wh(spark), split_files(t.raw_events.withColumn(
-        "_d", F.dayofmonth("ingested_at")), "_d", 3), split_files(t.quarantine_events, "pos", 2), max_files=1)
+    wh = fresh_wh(spark)
+    bronze_src = split_files(t.raw_events.withColumn("_d", F.dayofmonth("ingested_at")), "_d", 3)
+    quarantine_src = split_files(t.quarantine_events, "pos", 2)
+    got = streams.stream_daily_metrics(spark, wh, bronze_src, quarantine_src, max_files=1)
     assert sorted(map(tuple, got.collect())) == expected
+    again = streams.stream_daily_metrics(spark, wh, bronze_src, quarantine_src, max_files=1)
+    assert sorted(map(tuple, again.collect())) == expected
     assert os.path.basename(sf001) == "sf0.001"
+
+
+def test_late_quarantine_hides_an_old_day_and_precision_survives(spark):
+    from datetime import datetime
+
+    from tidemark import schemas
+
+    folder = tempfile.mkdtemp(prefix="tidemark-stream-src-")
+    old, ing = datetime(2026, 6, 1, 10), datetime(2026, 7, 1)
+    spark.createDataFrame([("a", old, '{"value": 0.123456789}', ing), ("b", old, '{"value": 1}', ing),
+                           ("c", datetime(2026, 7, 2), '{"value": "abc"}', ing)], schemas.BRONZE) \
+        .coalesce(1).write.parquet(f"{folder}/bronze/part-0")
+    q = [("b", None, "{}", "schema", "m", "p", "r", ing, "x", 0, 0), ("c", None, "{}", "schema", "m", "p", "r", ing, "x", 0, 1)]
+    spark.createDataFrame(q, schemas.QUARANTINE).coalesce(1).write.parquet(f"{folder}/quarantine/part-0")
+    got = streams.stream_daily_metrics(spark, fresh_wh(spark), f"{folder}/bronze/part-*", f"{folder}/quarantine/part-*",
+                                       max_files=1).collect()
+    assert [(r.event_date, r.event_count, str(r.total_value)) for r in got] == [(datetime(2026, 6, 1), 1, "0.123456789")]

@@ -148,6 +148,16 @@ FAILURE = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+# Signed per-day contributions to gold: rows, non-null values, their sum and
+# rows whose value is not a number; gold is their sum per day.
+GOLD_PARTS = T.StructType([
+    T.StructField("event_date", T.TimestampType()),
+    T.StructField("d_rows", T.LongType()),
+    T.StructField("d_values", T.LongType()),
+    T.StructField("d_sum", T.DecimalType(38, 9)),
+    T.StructField("d_bad", T.LongType()),
+])
+
 # Tables of the engine's warehouse and their schemas.
 TABLES = {
     "feed_events": FEED,
@@ -163,4 +173,5 @@ TABLES = {
     "quarantine_releases": RELEASES,
     "processed_id_resets": PROCESSED_RESETS,
     "gold_daily_event_metrics": GOLD,
+    "gold_day_parts": GOLD_PARTS,
 }

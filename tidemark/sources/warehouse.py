@@ -62,7 +62,8 @@ class Warehouse:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
+        """The table's rows; ``exclude_batch`` leaves out one committed batch (the state before it)."""
         schema = table_schema(name)
         parts = []
         if self.base and self.exists(f"{self.base}/{name}.parquet"):
@@ -72,7 +73,7 @@ class Warehouse:
                 for f in schema.fields]))
         if self.exists(self.location(name)):
             parts.append(self.spark.read.schema(schema).parquet(self.location(name)))
-        batches = self._committed_batches(name)
+        batches = self._committed_batches(name, exclude_batch)
         if batches:
             parts.append(self.spark.read.schema(schema).parquet(*batches))
         if not parts:
@@ -113,10 +114,12 @@ class Warehouse:
             for f in schema.fields])
         out.write.parquet(f"{bdir}/attempt-{uuid.uuid4().hex[:12]}")
 
-    def _committed_batches(self, name: str) -> list[str]:
+    def _committed_batches(self, name: str, exclude: str | None = None) -> list[str]:
         bdir = f"{self.location(name)}/_batches"
         paths = []
         for key in self.list_dirs(bdir):
+            if key == exclude:
+                continue
             for attempt in self.list_dirs(f"{bdir}/{key}"):
                 if self.exists(f"{bdir}/{key}/{attempt}/_SUCCESS"):
                     paths.append(f"{bdir}/{key}/{attempt}")

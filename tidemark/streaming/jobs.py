@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark import schemas
 from tidemark.functions import id_key
-from tidemark.operators.models import daily_event_metrics, silver_events
+from tidemark.functions import payload_has_key, payload_keys, payload_value, utc_day_start, value_decimal, value_is_number
+from tidemark.operators.models import SILVER_CAST_ERROR
+from tidemark.sources.tables import spread
 from tidemark.operators.rules import DEFAULT_NOW
 from tidemark.plans.ingest import SUMMARY_COLUMNS, State, commit_run, run_summary, new_bronze_rows, effective_processed
 from tidemark.operators.routing import route
@@ -110,34 +112,85 @@ def stream_quarantine_counts(spark: SparkSession, wh: Warehouse, quarantine_path
 
 # Live gold -----------------------------------------------------------------------
 
+def _day_parts(bronze_rows: DataFrame, sign: int) -> DataFrame:
+    """Signed per-day contributions of bronze rows that silver would keep (value key present)."""
+    v = payload_value(F.col("payload"))
+    kept = spread(bronze_rows).where(payload_has_key(payload_keys(F.col("payload")))).withColumn("_v", v)
+    num = value_decimal(F.col("_v"))
+
+    def signed(c: F.Column) -> F.Column:
+        # Negation keeps the decimal type exact; multiplying by -1 would cost scale.
+        return -c if sign < 0 else c
+
+    return kept.groupBy(utc_day_start(F.col("occurred_at")).alias("event_date")).agg(
+        signed(F.count(F.lit(1))).alias("d_rows"),
+        signed(F.count(num)).alias("d_values"),
+        signed(F.coalesce(F.sum(num), F.lit(0).cast("decimal(38,9)"))).cast("decimal(38,9)").alias("d_sum"),
+        signed(F.count_if(~value_is_number(F.col("_v")))).alias("d_bad"),
+    )
+
+
+def gold_from_parts(parts: DataFrame, fail_on_bad: bool = True) -> DataFrame:
+    """Gold from the per-day parts: days with rows, sum and mean of values (half up to 13 places).
+
+    With ``fail_on_bad`` a visible value that is not a number fails the
+    read, as silver does; published intermediate versions skip the check,
+    since a later quarantine row may still hide that value.
+    """
+    day = parts.groupBy("event_date").agg(
+        F.sum("d_rows").alias("n"), F.sum("d_values").alias("m"), F.sum("d_sum").alias("s"), F.sum("d_bad").alias("b"))
+    guard = F.when(F.col("b") > 0, F.raise_error(F.lit(SILVER_CAST_ERROR + "a streamed bronze row"))).otherwise(F.lit(True))
+    mean = F.col("s").cast("decimal(38,13)") / F.col("m").cast("decimal(19,0)")
+    kept = day.where(F.col("n") > 0)
+    if fail_on_bad:
+        kept = kept.where(guard)
+    return kept.select(
+        "event_date", F.col("n").cast("long").alias("event_count"),
+        F.when(F.col("m") > 0, F.col("s")).cast("decimal(38,9)").alias("total_value"),
+        F.when(F.col("m") > 0, mean).cast("decimal(32,13)").alias("avg_value"))
+
+
 def stream_daily_metrics(spark: SparkSession, wh: Warehouse, bronze_path: str, quarantine_path: str,
                          max_files: int | None = None) -> DataFrame:
     """Keep gold current while bronze and quarantine rows stream in.
 
-    Both streams append into the warehouse.  A quarantine row can hide an
-    ID on any day, so gold is rebuilt in full from the accumulated tables
-    and published as a new version after each batch.
+    Both tables arrive as one stream, so each micro-batch sees a consistent
+    state.  Gold is kept as signed per-day parts: new bronze rows whose ID is
+    not hidden add to their day; a newly quarantined ID subtracts every
+    bronze row it hides, however old.  Each batch reads the state as it was
+    before the batch, so a replayed batch computes the same parts, and every
+    write is once per batch key.
     """
+    bronze_cols = ["event_id", "occurred_at", "payload", "ingested_at"]
+    b = read_stream(spark, bronze_path, schemas.BRONZE, max_files).select(
+        F.lit("bronze").alias("_kind"), *bronze_cols, F.lit(None).cast("string").alias("pipeline_name"),
+        F.lit(None).cast("string").alias("run_id"))
+    q = read_stream(spark, quarantine_path, schemas.QUARANTINE, max_files).select(
+        F.lit("quarantine").alias("_kind"), "event_id", F.lit(None).cast("timestamp").alias("occurred_at"),
+        F.lit(None).cast("string").alias("payload"), F.lit(None).cast("timestamp").alias("ingested_at"),
+        "pipeline_name", "run_id")
     gold = wh.location("gold_daily_event_metrics")
 
-    def publish(batch_id: int, stream: str) -> None:
-        g = daily_event_metrics(silver_events(wh.read("raw_events"), wh.read("quarantine_events")))
-        prefix = f"{stream}-{batch_id:012d}"
-        if not any(v.startswith(prefix) and wh.exists(f"{gold}/{v}/_SUCCESS") for v in wh.list_dirs(gold)):
-            g.write.parquet(f"{gold}/{prefix}-{uuid.uuid4().hex[:8]}")
-
-    def bronze_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.append_batch("raw_events", batch, f"bronze-{batch_id:012d}")
-        publish(batch_id, "bronze")
-
-    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.append_batch("quarantine_events", batch, f"quarantine-{batch_id:012d}")
-        publish(batch_id, "quarantine")
-
-    _run_available(read_stream(spark, bronze_path, schemas.BRONZE, max_files), f"{wh.root}/_streams/bronze", bronze_batch)
-    _run_available(read_stream(spark, quarantine_path, schemas.QUARANTINE, max_files),
-                   f"{wh.root}/_streams/quarantine", quarantine_batch)
-    return daily_event_metrics(silver_events(wh.read("raw_events"), wh.read("quarantine_events")))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        key = f"gold-{batch_id:012d}"
+        old_bronze = wh.read("raw_events", exclude_batch=key)
+        old_hidden = wh.read("quarantine_events", exclude_batch=key).select("event_id").distinct()
+        new_b = batch.where(F.col("_kind") == "bronze").select(*bronze_cols)
+        new_q = batch.where(F.col("_kind") == "quarantine").select("event_id", "pipeline_name", "run_id")
+        newly_hidden = new_q.select("event_id").distinct().join(old_hidden, "event_id", "left_anti")
+        hidden_now = old_hidden.unionByName(newly_hidden)
+        removed = old_bronze.join(newly_hidden, "event_id", "left_semi")
+        added = new_b.join(hidden_now, "event_id", "left_anti")
+        parts = _day_parts(added, 1).unionByName(_day_parts(removed, -1))
+        wh.append_batch("gold_day_parts", parts, key)
+        wh.append_batch("quarantine_events", new_q, key)
+        wh.append_batch("raw_events", new_b, key)
+        if not any(v.startswith(key) and wh.exists(f"{gold}/{v}/_SUCCESS") for v in wh.list_dirs(gold)):
+            current = gold_from_parts(wh.read("gold_day_parts"), fail_on_bad=False)
+            current.write.parquet(f"{gold}/{key}-{uuid.uuid4().hex[:8]}")
+
+    _run_available(b.unionByName(q), f"{wh.root}/_streams/gold", handle)
+    return gold_from_parts(wh.read("gold_day_parts"))
 
 
 # Streaming ingestion -------------------------------------------------------------
