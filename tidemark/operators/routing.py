@@ -45,14 +45,11 @@ def route(
     max_age: timedelta = DEFAULT_MAX_AGE,
     validate: bool = True,
     keep: Sequence[str] = (),
-    extra_seen: DataFrame | None = None,
     trusted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Route feed rows; returns ROUTE_COLUMNS plus ``_key``, ``_ts`` and the ``keep`` columns.
 
-    ``extra_seen`` holds further ``(pipeline_name, _key)`` pairs to treat as
-    processed, such as IDs that an earlier micro-batch routed.  Rows whose
-    ID is in ``trusted_ids`` (column ``event_id``) skip validation.
+    Rows whose ID is in ``trusted_ids`` (column ``event_id``) skip validation.
     """
     checked = with_first_failure(with_record_checks(feed, now, max_age), max_age)
     if not validate:
@@ -72,12 +69,9 @@ def route(
         F.lag(F.col("first_rule").isNull()).over(in_page).alias("_prev_ok"),
     )
     firsts = checked.groupBy("pipeline_name", "_key").agg(F.min("page_no").alias("_first_page"))
-    seen_sets = [s for s in (processed_keys(processed) if processed is not None else None, extra_seen) if s is not None]
-    if seen_sets:
-        seen = seen_sets[0]
-        for more in seen_sets[1:]:
-            seen = seen.unionByName(more).distinct()
-        firsts = firsts.join(seen.withColumn("_seen", F.lit(True)), ["pipeline_name", "_key"], "left")
+    if processed is not None:
+        seen = processed_keys(processed).withColumn("_seen", F.lit(True))
+        firsts = firsts.join(seen, ["pipeline_name", "_key"], "left")
     else:
         firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
     joined = numbered.join(firsts, ["pipeline_name", "_key"])
