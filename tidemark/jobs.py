@@ -378,8 +378,7 @@ def quarantine_jsonl_sink(spark, folder):
     wh = _warehouse(spark, folder, "quarantine-files")
     routed = _routed_all(wh)
     lines = quarantine_files.quarantine_lines(routed.where(F.col("outcome") == "quarantined"), "quarantine-files")
-    out = f"{wh.root}/quarantine_files"
-    quarantine_files.write_quarantine_lines(lines, out)
+    quarantine_files.append_run_lines(wh, lines, "quarantine-files")
     return lines
 
 
