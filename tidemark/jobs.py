@@ -21,7 +21,7 @@ from tidemark.session import new_work_folder, prepare
 from tidemark.sources import feed as feed_src
 from tidemark.sources import quarantine_files
 from tidemark.sources.bronze import bronze_ordered_scan as _bronze_ordered_scan
-from tidemark.sources.tables import TableFolder
+from tidemark.sources.tables import TableFolder, spread
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import jobs as streams
 
@@ -32,7 +32,7 @@ def _tables(spark: SparkSession, folder: str) -> TableFolder:
 
 
 def _layers(t: TableFolder) -> dict[str, DataFrame]:
-    bronze = t.raw_events
+    bronze = spread(t.raw_events)
     silver = models.silver_events(bronze, t.quarantine_events)
     return {"bronze": bronze, "silver": silver, "gold": models.daily_event_metrics(silver)}
 
@@ -118,12 +118,12 @@ def exclude_quarantined(spark, folder):
 
 def silver_events(spark, folder):
     t = _tables(spark, folder)
-    return models.silver_events(t.raw_events, t.quarantine_events)
+    return models.silver_events(spread(t.raw_events), t.quarantine_events)
 
 
 def daily_event_metrics(spark, folder):
     t = _tables(spark, folder)
-    return models.daily_event_metrics(models.silver_events(t.raw_events, t.quarantine_events))
+    return models.daily_event_metrics(models.silver_events(spread(t.raw_events), t.quarantine_events))
 
 
 def silver_exclusion_audit(spark, folder):

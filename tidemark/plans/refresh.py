@@ -18,6 +18,7 @@ from tidemark.operators.checks import LayerTestsFailed, layer_test_report, pinne
 from tidemark.operators.models import daily_event_metrics, silver_events
 from tidemark.operators.rules import DEFAULT_NOW
 from tidemark.plans.ingest import incremental_ingest
+from tidemark.sources.tables import spread
 from tidemark.sources.warehouse import Warehouse
 
 GOLD = "gold_daily_event_metrics"
@@ -32,7 +33,7 @@ class RefreshResult:
 
 def silver_view(wh: Warehouse, name: str = "silver_events") -> DataFrame:
     """Register silver as a view over bronze, quarantine and releases, and return it."""
-    silver = silver_events(wh.read("raw_events"), wh.read("quarantine_events"), wh.read("quarantine_releases"))
+    silver = silver_events(spread(wh.read("raw_events")), wh.read("quarantine_events"), wh.read("quarantine_releases"))
     silver.createOrReplaceTempView(name)
     return wh.spark.table(name)
 

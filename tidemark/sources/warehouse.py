@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark import schemas
+from tidemark.sources.tables import PARSED_TABLES, spread
 
 # Columns appended rows carry beyond the table's base schema.
 EXTRA_COLUMNS = {
@@ -67,10 +68,9 @@ class Warehouse:
         schema = table_schema(name)
         parts = []
         if self.base and self.exists(f"{self.base}/{name}.parquet"):
-            base = self.spark.read.parquet(f"{self.base}/{name}.parquet")
-            parts.append(base.select(*[
-                (F.col(f.name) if f.name in base.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in schema.fields]))
+            # The declared schema saves a footer-reading job; columns the
+            # files lack read as NULL.
+            parts.append(self.spark.read.schema(schema).parquet(f"{self.base}/{name}.parquet"))
         if self.exists(self.location(name)):
             parts.append(self.spark.read.schema(schema).parquet(self.location(name)))
         batches = self._committed_batches(name, exclude_batch)
@@ -81,7 +81,7 @@ class Warehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return spread(out) if name in PARSED_TABLES else out
 
     def base_table(self, name: str) -> DataFrame:
         """A table of the base folder that the warehouse never writes, such as a shared dataset."""

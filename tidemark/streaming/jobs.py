@@ -18,7 +18,6 @@ from tidemark import schemas
 from tidemark.functions import id_key
 from tidemark.functions import payload_has_key, payload_keys, payload_value, utc_day_start, value_decimal, value_is_number
 from tidemark.operators.models import SILVER_CAST_ERROR
-from tidemark.sources.tables import spread
 from tidemark.operators.rules import DEFAULT_NOW
 from tidemark.plans.ingest import SUMMARY_COLUMNS, State, commit_run, run_summary, new_bronze_rows, effective_processed
 from tidemark.operators.routing import route
@@ -115,7 +114,7 @@ def stream_quarantine_counts(spark: SparkSession, wh: Warehouse, quarantine_path
 def _day_parts(bronze_rows: DataFrame, sign: int) -> DataFrame:
     """Signed per-day contributions of bronze rows that silver would keep (value key present)."""
     v = payload_value(F.col("payload"))
-    kept = spread(bronze_rows).where(payload_has_key(payload_keys(F.col("payload")))).withColumn("_v", v)
+    kept = bronze_rows.where(payload_has_key(payload_keys(F.col("payload")))).withColumn("_v", v)
     num = value_decimal(F.col("_v"))
 
     def signed(c: F.Column) -> F.Column:
