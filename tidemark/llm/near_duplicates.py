@@ -36,7 +36,7 @@ from tidemark.llm.work import stored
 
 BANDS, ROWS = 24, 4
 SKETCH_BITS = 256
-BLOCK_SHINGLES = 1_000_000  # shingles in one block of a neighbourhood
+BLOCK_SHINGLES = 500_000  # shingles in one block of a neighbourhood
 
 _rng = np.random.default_rng(8)
 _FACTOR = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -123,23 +123,26 @@ def _links(percent: int, loosest: int) -> Callable[[pd.DataFrame], pd.DataFrame]
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
         ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
-        left, right = rows["left"].iloc[0], rows["right"].iloc[0]
-        sets = rows["shingles"].tolist()
         bits = np.array(rows["bits"].tolist(), np.int64).view(np.uint64)
-        part = np.arange(len(ids))  # which rows are joined so far
-        found = []
-        for i in np.flatnonzero(block == left):
-            others = np.flatnonzero(block == right)
-            others = others[(others > i) | (left != right)]
-            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            for j in others[np.argsort(apart, kind="stable")][: int((apart <= loosest).sum())]:
-                a, b = len(sets[i]), len(sets[j])
-                if part[i] == part[j] or 100 * min(a, b) < percent * max(a, b):
-                    continue
-                both = a + b - len(np.union1d(sets[i], sets[j]))
-                if 100 * both >= percent * (a + b - both):
-                    part[part == part[j]] = part[i]
-                    found.append((ids[i], ids[j]))
+        sizes = rows["shingles"].map(len).to_numpy()
+        known, flat = np.unique(np.concatenate(rows["shingles"].tolist()), return_inverse=True)
+        sets = np.split(flat.astype(np.int32), np.cumsum(sizes)[:-1])
+        left, right = (np.flatnonzero(block == rows[side].iloc[0]) for side in ("left", "right"))
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        theirs, first = np.concatenate([sets[j] for j in right]), np.cumsum(sizes[right]) - sizes[right]
+        part, own, found = np.arange(len(ids)), np.zeros(len(known), np.uint8), []  # part: what is joined so far
+        for i in left:
+            close = np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1, dtype=np.int64) <= loosest
+            close &= part[right] != part[i]
+            if close.any():
+                own[sets[i]] = 1
+                both = np.add.reduceat(own[theirs], first, dtype=np.int64)
+                own[sets[i]] = 0
+                for j in right[close & (100 * both >= percent * (sizes[i] + sizes[right] - both))]:
+                    if part[i] != part[j]:
+                        part[part == part[j]] = part[i]
+                        found.append((ids[i], ids[j]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return run
