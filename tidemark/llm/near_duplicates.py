@@ -36,7 +36,7 @@ from tidemark.llm.work import stored
 
 BANDS, ROWS = 24, 4
 SKETCH_BITS = 256
-BLOCK_SHINGLES = 500_000  # shingles in one block of a neighbourhood
+BLOCK_SHINGLES = 100_000  # shingles in one block of a neighbourhood
 
 _rng = np.random.default_rng(8)
 _FACTOR = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)

@@ -119,7 +119,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keep = np.ones(n + 1, bool)
                 for span in spans.as_py():
                     keep[span["start"] : span["stop"]] = False
-                starts = [0, *(m.start() for m in _WORD.finditer(data))][1:] + [len(data)]
+                starts = [*(m.start() for m in _WORD.finditer(data)), len(data)]
                 parts = [data[a:b] for a, b, k in zip(starts, starts[1:], keep.tolist()) if k]
                 kept = (data[: starts[0]] + b"".join(parts)).decode()
                 words = [w for w, k in zip(words, keep.tolist()) if k]

@@ -28,7 +28,7 @@ from tidemark.llm.words import Words, chunks
 
 WINDOW, STRIDE = 32, 24
 WORD_SIZE, CHAR_SIZE, STATE = 6, 4, 8
-MOST_LABELS = 3000  # labelled documents per class used for training
+MOST_LABELS = 1500  # labelled documents per class used for training
 LEAST_TEXTS = 4  # training texts that must have a word for it to get an embedding
 STEPS, BATCH, RATE = 300, 256, 0.02
 
@@ -59,13 +59,13 @@ class Windows:
         self.present = (at < self.words.counts[self.row][:, None]).T
         self.at = np.where(self.present, (at + self.words.first[self.row][:, None]).T, 0)
 
-    def characters(self) -> np.ndarray:
-        """Share of each kind of character in each word."""
-        w = self.words
-        of = np.repeat(np.arange(len(w.starts)), w.ends - w.starts)
-        inside = ~_BETWEEN[w.data]
-        counts = np.bincount(of * KINDS + _KIND[w.data[inside]], minlength=len(w.starts) * KINDS)
-        return (counts.reshape(-1, KINDS) / np.maximum(w.ends - w.starts, 1)[:, None]).astype(np.float32)
+    def characters(self, which: np.ndarray) -> np.ndarray:
+        """Share of each kind of character in the given words."""
+        start, size = self.words.starts[which], (self.words.ends - self.words.starts)[which]
+        of = np.repeat(np.arange(len(which)), size)
+        at = np.arange(len(of)) - (np.cumsum(size) - size)[of] + start[of]
+        counts = np.bincount(of * KINDS + _KIND[self.words.data[at]], minlength=len(which) * KINDS)
+        return (counts.reshape(-1, KINDS) / np.maximum(size, 1)[:, None]).astype(np.float32)
 
 
 def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -161,22 +161,24 @@ def evidence(ones: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 3) -> tuple[np.ndarray, Params]:
     """The vocabulary's hashes and the trained weights."""
     rng = np.random.default_rng(seed)
+    if not len(texts):
+        return np.zeros(0, np.uint64), initial(0, np.zeros(1), rng) | {"scale": np.array([1.0, 0.0])}
     windows = Windows(texts)
-    hashes, text = windows.words.hashes(fold_case=True), np.repeat(np.arange(len(texts)), windows.words.counts)
-    pairs = np.unique(np.stack([hashes, text.astype(np.uint64)]), axis=1)
-    found, first, counts = np.unique(pairs[0], return_index=True, return_counts=True)
-    ones = np.add.reduceat(labels[pairs[1].astype(int)], first) if len(first) else np.zeros(0)
+    hashes = np.concatenate([Words(part["text"], _BETWEEN).hashes(fold_case=True) for part in chunks(_batches(texts))])
+    text = np.repeat(np.arange(len(texts)), windows.words.counts)
+    found, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
+    pairs = np.unique(word * len(texts) + text)  # each word once per text
+    counts = np.bincount(pairs // len(texts), minlength=len(found))
+    ones = np.bincount(pairs // len(texts), labels[pairs % len(texts)], len(found))
     rate = (labels.sum() + 1) / (len(labels) + 2)
     telling = evidence(ones, counts, rate) > np.log(len(found) + 1) + 2  # more than chance gives among so many words
     telling = np.flatnonzero(telling & (counts >= LEAST_TEXTS))
     leaning = np.log((ones[telling] + 2 * rate) / (counts[telling] - ones[telling] + 2 * (1 - rate))) - np.log(rate / (1 - rate))
     vocabulary = found[telling]
     p = initial(len(vocabulary), np.append(0, leaning), rng)
-    if not len(labels):
-        return vocabulary, p | {"scale": np.array([1.0, 0.0])}
-    ids, chars, of = word_ids(hashes, vocabulary), windows.characters(), labels[windows.row]
-    ids, chars = (ids, chars) if len(ids) else (np.zeros(1, np.int64), np.zeros((1, KINDS), np.float32))
-    weight = np.where(windows.present, np.append(0, leaning)[ids][windows.at], 0).sum(axis=0)
+    ids, chars, of = np.append(word_ids(found, vocabulary), 0), windows.characters(sample), labels[windows.row]
+    chars, word = np.concatenate([chars, np.zeros((1, KINDS), np.float32)]), np.append(word, len(found))
+    weight = np.where(windows.present, np.append(0, leaning)[ids][word][windows.at], 0).sum(axis=0)
     worst = np.lexsort((-weight, windows.row))[np.searchsorted(windows.row, np.arange(len(texts)))]
     by_label = [np.flatnonzero(of == 0), worst[labels == 1]]
     by_label = [rows for rows in by_label if len(rows)]
@@ -184,7 +186,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 3) -> tuple[np.ndarra
     for step in range(1, STEPS + 1):
         shares = [0.75, 0.25] if len(by_label) == 2 else [1]
         picked = np.concatenate([rng.choice(rows, int(BATCH * share)) for rows, share in zip(by_label, shares)])
-        at = windows.at[:, picked]
+        at = word[windows.at[:, picked]]
         _, g = gradients(p, ids[at], chars[at], windows.present[:, picked], of[picked])
         step_size = RATE * min(1, 2 * (1 - step / (STEPS + 1)))
         for n in p:
