@@ -31,3 +31,7 @@ def corpus():
 def table(spark, rows):
     """The rows with more columns whose names the operators also use; a repeated row and one without an id are added by callers."""
     return spark.createDataFrame([(*r, "key", 1, 2, 0.5) for r in rows], SCHEMA).repartition(3)
+
+
+def lower_words(text):
+    return WORD.findall((text or "").translate({i: i + 32 for i in range(65, 91)}))

@@ -114,12 +114,12 @@ def lasso(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int =
 
 
 def fit(names: list[str], values: np.ndarray, labels: np.ndarray) -> RuleModel:
+    if not len(labels):
+        return RuleModel([], np.zeros(0), 0.0)
     rules = tree_rules(names, values, labels)
     at = {n: i for i, n in enumerate(names)}
     holds = lambda rule: np.all([(values[:, at[n]] > t) == above for n, t, above in rule], axis=0)
     features = np.stack([holds(r) for r in rules], axis=1).astype(float) if rules else np.zeros((len(labels), 0))
-    if not len(labels):
-        return RuleModel([], np.zeros(0), 0.0)
     weights, bias = lasso(features, labels, PENALTY)
     kept = np.flatnonzero(np.abs(weights) > 1e-6)
     return RuleModel([rules[i] for i in kept], weights[kept], bias)
