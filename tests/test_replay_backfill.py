@@ -68,5 +68,8 @@ def test_backfill_resets_one_pipeline_and_keeps_bronze_unique(spark):
     live = ingest.effective_processed(state.processed, state.resets)
     assert sorted((r.pipeline_name, r.event_id) for r in live.select("pipeline_name", "event_id").distinct().collect()) == [
         ("p", "x"), ("p", "y"), ("q", "z")]
+    again = ingest.backfill_reset(wh, "p", "bf-1", NOW).collect()  # a repeated call changes nothing
+    assert again == row and wh.read("raw_events").count() == 2
     rerun = {r.pipeline_name: r for r in ingest.incremental_ingest(wh, "after", NOW).collect()}
     assert rerun["p"].records_ingested == 0 and rerun["q"].records_ingested == 0
+    assert wh.read("raw_events").count() == 2 and wh.read("quarantine_events").count() == 0

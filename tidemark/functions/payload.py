@@ -16,8 +16,13 @@ NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def payload_keys(p: Column) -> Column:
-    """Top-level keys of a JSON object; NULL for arrays, scalars and invalid JSON."""
-    return F.json_object_keys(p)
+    """Top-level keys of a JSON object, repeats included; NULL for arrays, scalars and invalid JSON.
+
+    The text is read as the only element of an array, so anything after the
+    object makes it invalid.
+    """
+    one = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, F.map_keys(F.get(one, 0)))
 
 
 def payload_is_object(keys: Column) -> Column:

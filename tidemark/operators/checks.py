@@ -86,10 +86,10 @@ def raise_for_failed_tests(report: DataFrame) -> list:
 def source_freshness(bronze: DataFrame, now: datetime = DEFAULT_NOW, max_age: timedelta = timedelta(hours=24)) -> DataFrame:
     """Age of the newest bronze row; passes when at most ``max_age`` (empty bronze fails)."""
     newest = bronze.agg(F.max("ingested_at").alias("newest_ingested_at"))
-    age = F.floor((F.lit(int(now.timestamp() * 1_000_000)) - F.unix_micros(F.col("newest_ingested_at"))) / 1_000_000)
+    age = F.lit(int(now.timestamp() * 1_000_000)) - F.unix_micros(F.col("newest_ingested_at"))
     return newest.select(
-        "newest_ingested_at", age.cast("long").alias("age_seconds"),
-        F.coalesce(age <= F.lit(int(max_age.total_seconds())), F.lit(False)).alias("passed"),
+        "newest_ingested_at", F.floor(age / 1_000_000).cast("long").alias("age_seconds"),
+        F.coalesce(age <= F.lit(max_age // timedelta(microseconds=1)), F.lit(False)).alias("passed"),
     )
 
 

@@ -10,8 +10,8 @@ occurrence on the same page as an accepted first is quarantined as
 The plan never gathers all copies of one ID in one place: occurrence
 numbers come from a window over ``(pipeline, id, page)``, which is bounded
 by the page size, and the ID's first page comes from a partially
-aggregated ``min``.  The only ID-keyed exchange is a many-to-one join that
-adaptive execution splits when one ID is hot.
+aggregated ``min``.  Rows meet that first page on ``(pipeline, id, page)``,
+the key they are already dealt by, so a hot ID stays spread over its pages.
 """
 
 from __future__ import annotations
@@ -68,14 +68,15 @@ def route(
         F.row_number().over(in_page).alias("_rn_page"),
         F.lag(F.col("first_rule").isNull()).over(in_page).alias("_prev_ok"),
     )
-    firsts = checked.groupBy("pipeline_name", "_key").agg(F.min("page_no").alias("_first_page"))
+    firsts = checked.groupBy("pipeline_name", "_key").agg(F.min("page_no").alias("page_no"))
     if processed is not None:
         seen = processed_keys(processed).withColumn("_seen", F.lit(True))
         firsts = firsts.join(seen, ["pipeline_name", "_key"], "left")
     else:
         firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
-    joined = numbered.join(firsts, ["pipeline_name", "_key"])
-    on_first_page = F.col("page_no") == F.col("_first_page")
+    # Rows on later pages match nothing: they are duplicates whether or not the ID was processed before.
+    joined = numbered.join(firsts.withColumn("_first", F.lit(True)), ["pipeline_name", "_key", "page_no"], "left")
+    on_first_page = F.col("_first").isNotNull()
     is_first = on_first_page & (F.col("_rn_page") == 1)
     is_page_repeat = on_first_page & (F.col("_rn_page") == 2) & F.coalesce(F.col("_prev_ok"), F.lit(False))
     outcome = (
@@ -118,9 +119,11 @@ def skip_processed_ids(feed: DataFrame, processed: DataFrame) -> DataFrame:
 
     A null ID matches nothing and is kept.
     """
-    pairs = processed.select("pipeline_name", "event_id").distinct().withColumn("_hit", F.lit(True))
+    pairs = processed.select("pipeline_name", "event_id").distinct()
+    # One row per page first, then rows meet their own page: a hot ID is never gathered whole.
+    pages = feed.select("pipeline_name", "event_id", "page_no").distinct().join(pairs, ["pipeline_name", "event_id"])
     flagged = feed.select("pipeline_name", "page_no", "pos", "event_id").join(
-        pairs, ["pipeline_name", "event_id"], "left")
+        pages.withColumn("_hit", F.lit(True)), ["pipeline_name", "event_id", "page_no"], "left")
     skipped = flagged.groupBy("pipeline_name").agg(F.count_if(F.col("_hit").isNotNull()).alias("skipped_in_pipeline"))
     kept = flagged.where(F.col("_hit").isNull()).drop("_hit")
     return kept.join(skipped, "pipeline_name").select(

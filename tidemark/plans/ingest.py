@@ -291,11 +291,11 @@ def backfill_reset(wh: Warehouse, pipeline_name: str, run_id: str, now: datetime
     reset_seq = current.select((F.col("s") + 1).alias("run_seq"))
     marks = reset_seq.select(F.lit(pipeline_name).alias("pipeline_name"), "run_seq",
                              F.lit(now).cast("timestamp").alias("reset_at"))
+    # A repeated call finds the mark of the first one, so it never masks what the run stored.
+    marks = wh.staged(f"{run_id}-reset", [("marks", lambda done: marks)])["marks"]
     wh.append("processed_id_resets", marks, key=["pipeline_name", "run_seq"])
-    cursor = reset_seq.select(F.lit(pipeline_name).alias("pipeline_name"), F.lit("").alias("cursor"),
-                              F.lit(now).cast("timestamp").alias("updated_at"), "run_seq")
-    if not wh.exists(f"{wh.root}/_staging/{run_id}"):
-        wh.append("pipeline_checkpoints", cursor, key=["pipeline_name", "run_seq"])
+    cursor = marks.select("pipeline_name", F.lit("").alias("cursor"), F.col("reset_at").alias("updated_at"), "run_seq")
+    wh.append("pipeline_checkpoints", cursor, key=["pipeline_name", "run_seq"])
     state = State.of(wh)
 
     def only(df: DataFrame) -> DataFrame:

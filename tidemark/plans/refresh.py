@@ -18,7 +18,6 @@ from tidemark.operators.checks import LayerTestsFailed, layer_test_report, pinne
 from tidemark.operators.models import daily_event_metrics, silver_events
 from tidemark.operators.rules import DEFAULT_NOW
 from tidemark.plans.ingest import incremental_ingest
-from tidemark.sources.tables import spread
 from tidemark.sources.warehouse import Warehouse
 
 GOLD = "gold_daily_event_metrics"
@@ -33,7 +32,7 @@ class RefreshResult:
 
 def silver_view(wh: Warehouse, name: str = "silver_events") -> DataFrame:
     """Register silver as a view over bronze, quarantine and releases, and return it."""
-    silver = silver_events(spread(wh.read("raw_events")), wh.read("quarantine_events"), wh.read("quarantine_releases"))
+    silver = silver_events(wh.read("raw_events"), wh.read("quarantine_events"), wh.read("quarantine_releases"))
     silver.createOrReplaceTempView(name)
     return wh.spark.table(name)
 
@@ -47,6 +46,12 @@ def current_gold(wh: Warehouse) -> DataFrame | None:
     return wh.spark.read.parquet(f"{base}/{versions[-1]}")
 
 
+def next_version(wh: Warehouse) -> str:
+    """A new gold folder whose name sorts after every earlier one, whatever clock the refresh was given."""
+    numbers = [int(v[1:].split("-")[0]) for v in wh.list_dirs(wh.location(GOLD))]
+    return f"{wh.location(GOLD)}/v{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
 def medallion_refresh(wh: Warehouse, now: datetime = DEFAULT_NOW) -> RefreshResult:
     """Rebuild silver and gold, run the twelve table tests, and publish gold only if all pass.
 
@@ -54,7 +59,7 @@ def medallion_refresh(wh: Warehouse, now: datetime = DEFAULT_NOW) -> RefreshResu
     """
     silver = silver_view(wh)
     gold = daily_event_metrics(silver)
-    version = f"{wh.location(GOLD)}/v{now.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    version = next_version(wh)
     staged_gold = f"{wh.root}/_staging/gold/{version.rsplit('/', 1)[1]}"
     gold.write.parquet(staged_gold)
     staged = wh.spark.read.parquet(staged_gold)

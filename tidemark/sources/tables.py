@@ -7,25 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import schemas
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as a few large files scans in a few tasks, and per-row
-    parsing (JSON payloads, ISO times) would then run on a few cores.  It is
-    applied to plain scans of the tables whose rows are parsed; inputs of
-    many files are left as they are, so at scale it costs nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Tables whose rows are parsed wherever they are read (JSON payloads, ISO
-# times).  Bronze is parsed only by silver, so silver's callers spread it.
-PARSED_TABLES = frozenset({"feed_events", "quarantine_log", "quarantine_fixes"})
-
-
 class TableFolder:
     """Read the named tables of a folder; each read is lazy and prunes columns and filters."""
 
@@ -41,8 +22,7 @@ class TableFolder:
         reader = self.spark.read
         if name in schemas.TABLES:
             reader = reader.schema(schemas.TABLES[name])
-        df = reader.parquet(self.path(name))
-        return spread(df) if name in PARSED_TABLES else df
+        return reader.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

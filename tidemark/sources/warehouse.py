@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark import schemas
-from tidemark.sources.tables import PARSED_TABLES, spread
 
 # Columns appended rows carry beyond the table's base schema.
 EXTRA_COLUMNS = {
@@ -81,7 +80,7 @@ class Warehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return spread(out) if name in PARSED_TABLES else out
+        return out
 
     def base_table(self, name: str) -> DataFrame:
         """A table of the base folder that the warehouse never writes, such as a shared dataset."""
