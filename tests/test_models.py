@@ -5,7 +5,9 @@ import pytest
 
 
 from tidemark import schemas
+from tests.helpers import feed, value
 from tidemark.operators import checks, models
+from tidemark.plans.flagship import feed_to_daily_metrics
 
 TS = datetime(2026, 7, 1, 10, 0)
 ING = datetime(2026, 7, 2, 3, 0)
@@ -100,3 +102,46 @@ def test_source_freshness_boundary(spark):
     empty = spark.createDataFrame([], schemas.BRONZE)
     assert not checks.source_freshness(empty).first().passed
 
+
+
+def test_long_exponent_numbers_keep_every_digit(spark):
+    b = bronze(spark, [("a", '{"value": 1.234567890123456789e9}', None), ("b", '{"value": "-2.5E-1"}', None)])
+    out = {r.event_id: r.event_value for r in models.silver_events(b, quarantine(spark, [])).collect()}
+    assert out == {"a": Decimal("1234567890.123456789"), "b": Decimal("-0.25")}
+
+
+@pytest.mark.parametrize("text", ["+5", ".5", "5.", "05", " 5", ""])
+def test_text_that_is_no_json_number_fails_silver(spark, text):
+    with pytest.raises(Exception, match="not a number"):
+        models.silver_events(bronze(spark, [("x", '{"value": "%s"}' % text, None)]), quarantine(spark, [])).collect()
+
+
+def test_cast_audit_names_each_type_silver_rejects(spark):
+    payloads = ['{"value": "abc"}', '{"value": true}', '{"value": {"a": 1}}', '{"value": [1]}', '{"value": 1e30}',
+                '{"value": 1}', '{"value": "2"}', '{"value": null}', '{"other": 1}']
+    accepted = feed(spark, [("p", 0, i, f"e{i}", "2026-07-01", p) for i, p in enumerate(payloads)])
+    got = {r.event_id: r.value_type for r in models.silver_cast_audit(accepted).collect()}
+    assert got == {"e0": "string", "e1": "boolean", "e2": "object", "e3": "array", "e4": "number"}
+
+
+def test_clean_feed_becomes_daily_gold(spark):
+    rows = [("p", 0, 0, "a", "2026-07-01T10:00:00Z", value(1)), ("p", 0, 1, "b", "2026-07-01T23:30:00-01:00", value(2)),
+            ("p", 1, 0, "a", "2026-07-01T10:00:00Z", value(9)), ("q", 0, 0, "c", "2026-07-01T11:00:00Z", value(4)),
+            ("q", 0, 1, "d", "never", value(5))]
+    got = {r.event_date: (r.event_count, r.total_value, r.avg_value) for r in feed_to_daily_metrics(feed(spark, rows)).collect()}
+    assert got == {datetime(2026, 7, 1): (2, Decimal(5), Decimal("2.5")), datetime(2026, 7, 2): (1, Decimal(2), Decimal(2))}
+
+
+def test_silver_join_carries_no_payload(spark):
+    silver = models.silver_events(bronze(spark, []), quarantine(spark, []))
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[:plan.index("Join LeftOuter")]
+    assert "payload" not in above_join and "from_json" not in above_join
+
+
+def test_null_keys_count_as_nulls_not_repeats(spark):
+    b = bronze(spark, [(None, '{"value": 1}', None), (None, '{"value": 2}', None)])
+    silver = models.silver_events(b, quarantine(spark, []))
+    report = checks.layer_test_report({"bronze": b, "silver": silver, "gold": models.daily_event_metrics(silver)}).collect()
+    failures = {(r.table_name, r.column_name, r.test): r.failures for r in report if r.failures}
+    assert failures == {("bronze", "event_id", "not_null"): 2, ("silver", "event_id", "not_null"): 2}

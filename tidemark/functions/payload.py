@@ -11,8 +11,7 @@ from pyspark.sql import Column, functions as F, types as T
 VALUE_KEY = "value"
 VALUE_TYPE = T.DecimalType(28, 9)
 _VALUE_STRUCT = T.StructType([T.StructField(VALUE_KEY, T.VariantType())])
-# Decimal text as a string value may hold it: sign, digits, optional exponent.
-NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+NUMBER_TEXT = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"  # a JSON number
 
 
 def payload_keys(p: Column) -> Column:
@@ -52,18 +51,22 @@ def value_json_type(v: Column) -> Column:
     )
 
 
-def value_decimal(v: Column) -> Column:
-    """The value as DECIMAL(28,9), rounding half up; NULL when it is not a number."""
+def value_decimal(p: Column, v: Column) -> Column:
+    """The value ``v`` of payload ``p`` as DECIMAL(28,9), rounding half up; NULL when it is not a number.
+
+    A variant keeps exponent numbers as doubles, so those are read again from the payload's own text.
+    """
     jt = value_json_type(v)
     as_text = F.try_variant_get(v, "$", "string")
-    from_text = F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast(VALUE_TYPE))
+    exact = F.from_json(p, f"{VALUE_KEY} {VALUE_TYPE.simpleString()}")[VALUE_KEY]
     return (
-        F.when(jt == "number", F.try_variant_get(v, "$", "decimal(28,9)"))
-        .when(jt == "string", from_text)
+        F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT"), exact)
+        .when(jt == "number", F.try_variant_get(v, "$", "decimal(28,9)"))
+        .when(as_text.rlike(NUMBER_TEXT) & (jt == "string"), as_text.try_cast(VALUE_TYPE))
     )
 
 
-def value_is_number(v: Column) -> Column:
+def value_is_number(p: Column, v: Column) -> Column:
     """True when the value is JSON null, or a number that fits DECIMAL(28,9)."""
     jt = value_json_type(v)
-    return (jt == "null") | (jt.isin("number", "string") & value_decimal(v).isNotNull())
+    return (jt == "null") | (jt.isin("number", "string") & value_decimal(p, v).isNotNull())

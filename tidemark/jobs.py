@@ -8,6 +8,8 @@ folder, layered over the inputs, and return their result as a DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import alerts, checks, metrics, models, routing, rules
@@ -101,6 +103,15 @@ def feed_lateness_quantiles(spark, folder):
     return metrics.feed_lateness_quantiles(t.feed_events, t.feed_pages)
 
 
+def routing_daily_outcomes(spark, folder):
+    t = _tables(spark, folder)
+    return routing.routing_daily_outcomes(routing.route(t.feed_events, t.processed_event_ids))
+
+
+def hot_id_report(spark, folder, k: int = 20):
+    return routing.hot_id_report(_tables(spark, folder).feed_events, k)
+
+
 def bronze_ordered_scan(spark, folder):
     return _bronze_ordered_scan(_tables(spark, folder).raw_events)
 
@@ -157,6 +168,11 @@ def duplicate_id_audit(spark, folder):
     return checks.duplicate_id_audit(_tables(spark, folder).raw_events)
 
 
+def ingest_state_audit(spark, folder):
+    t = _tables(spark, folder)
+    return checks.ingest_state_audit(t.processed_event_ids, t.raw_events, t.quarantine_events)
+
+
 def pinned_contract_checks(spark, folder):
     t = _tables(spark, folder)
     return checks.pinned_contract_checks(t.contract_pins, {"orders": t.orders, "customer": t.customer})
@@ -164,24 +180,24 @@ def pinned_contract_checks(spark, folder):
 
 # Quarantine reports ------------------------------------------------------------
 
-def quarantine_count(spark, folder):
-    return metrics.quarantine_count(_tables(spark, folder).quarantine_events)
+def quarantine_count(spark, folder, pipeline_name: str | None = None):
+    return metrics.quarantine_count(_tables(spark, folder).quarantine_events, pipeline_name)
 
 
-def quarantine_by_rule(spark, folder):
-    return metrics.quarantine_by_rule(_tables(spark, folder).quarantine_events)
+def quarantine_by_rule(spark, folder, pipeline_name: str | None = None):
+    return metrics.quarantine_by_rule(_tables(spark, folder).quarantine_events, pipeline_name)
 
 
 def quarantine_by_feed(spark, folder):
     return metrics.quarantine_by_feed(_tables(spark, folder).quarantine_events)
 
 
-def recent_run_ids(spark, folder):
-    return metrics.recent_run_ids(_tables(spark, folder).quarantine_events)
+def recent_run_ids(spark, folder, k: int = 5, pipeline_name: str | None = None):
+    return metrics.recent_run_ids(_tables(spark, folder).quarantine_events, k, pipeline_name)
 
 
-def recent_row_run_ids(spark, folder):
-    return metrics.recent_row_run_ids(_tables(spark, folder).quarantine_events)
+def recent_row_run_ids(spark, folder, k: int = 5, pipeline_name: str | None = None):
+    return metrics.recent_row_run_ids(_tables(spark, folder).quarantine_events, k, pipeline_name)
 
 
 def quarantine_triage(spark, folder, pipeline_name: str | None = None):
@@ -226,6 +242,10 @@ def quarantine_file_summary(spark, folder):
 
 # Alerts and run health ---------------------------------------------------------
 
+def daily_sla_misses(spark, folder):
+    return alerts.daily_sla_misses(_tables(spark, folder).ingest_runs)
+
+
 def alert_zero_records(spark, folder):
     return alerts.alert_zero_records(_tables(spark, folder).ingest_runs)
 
@@ -287,8 +307,9 @@ def ingestion_summary(spark, folder):
     return ingest.ingestion_summary(ingest.State.of(wh))
 
 
-def incremental_ingest(spark, folder):
-    return ingest.incremental_ingest(_warehouse(spark, folder, "incremental-ingest"), "incremental-ingest")
+def incremental_ingest(spark, folder, now: datetime = DEFAULT_NOW, max_pages: int | None = None):
+    wh = _warehouse(spark, folder, "incremental-ingest")
+    return ingest.incremental_ingest(wh, "incremental-ingest", now, max_pages)
 
 
 def strict_gate(spark, folder):

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemark.functions import utc_date
 from tidemark.operators.rules import DEFAULT_NOW
 from tidemark.sources.feed import latest_checkpoints
 
@@ -148,3 +149,24 @@ def alert_failed_stage(runs: DataFrame, refresh_report: DataFrame | Exception, c
             F.lit(None).cast("string").alias("pipeline_name"), F.lit(None).cast("string").alias("run_id"),
             F.concat_ws(" ", "dataset", "check_name", F.lit("failed")).alias("message"))
     return ingest.unionByName(refresh).unionByName(contracts)
+
+
+def daily_sla_misses(runs: DataFrame, now: datetime = DEFAULT_NOW, deadline: timedelta = timedelta(hours=9)) -> DataFrame:
+    """Days on which a pipeline had no successful run finished before the deadline, and why.
+
+    Every pipeline is due once per UTC day from its first run to the last day whose deadline has passed.
+    """
+    day_end = F.timestamp_micros((F.unix_date("day").cast("long") * 86_400 + int(deadline.total_seconds())) * 1_000_000)
+    succeeded = F.col("status") == "succeeded"
+    days = runs.withColumn("day", utc_date(F.col("started_at"))).groupBy("pipeline_name", "day").agg(
+        F.max(succeeded).alias("_succeeded"), F.max(succeeded & (F.col("finished_at") < day_end)).alias("_met"))
+    last = F.lit((now - deadline).date())
+    due = days.groupBy("pipeline_name").agg(F.min("day").alias("_first")).where(F.col("_first") <= last).select(
+        "pipeline_name", F.explode(F.sequence("_first", last)).alias("day"))
+    before = Window.partitionBy("pipeline_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    met = F.coalesce(F.col("_met"), F.lit(False))
+    seen = due.join(days, ["pipeline_name", "day"], "left").withColumn(
+        "_last_met", F.max(F.when(met, F.col("day"))).over(before))
+    reason = F.when(F.col("_succeeded"), "late").when(F.col("_succeeded").isNotNull(), "failed").otherwise("missing")
+    return seen.where(~met).select(
+        "pipeline_name", "day", reason.alias("reason"), F.date_diff("day", "_last_met").cast("long").alias("days_since_met"))

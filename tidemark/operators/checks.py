@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -62,16 +63,23 @@ def test_not_null(layers: dict[str, DataFrame]) -> DataFrame:
 
 
 def layer_test_report(layers: dict[str, DataFrame]) -> DataFrame:
-    """All twelve tests: failures is the number of repeated values or of null rows."""
-    uniq = test_unique(layers).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-    expected = layers["bronze"].sparkSession.createDataFrame(UNIQUE_COLUMNS, "table_name string, column_name string")
-    uniq = expected.join(uniq, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", F.lit("unique").alias("test"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
-    nn = test_not_null(layers).select(
-        "table_name", "column_name", F.lit("not_null").alias("test"), F.col("nulls").alias("failures"))
-    report = uniq.unionByName(nn)
-    return report.withColumn("passed", F.col("failures") == 0)
+    """All twelve tests: failures is the number of repeated values or of null rows.
+
+    Each layer is read once: rows and nulls are counted per key, then over all keys.
+    """
+    parts = []
+    for table, key in UNIQUE_COLUMNS:
+        required = [c for t, c in NOT_NULL_COLUMNS if t == table]
+        per_key = layers[table].groupBy(F.col(key).alias("_key")).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in required if c != key])
+        nulls = {c: F.sum(c) for c in required if c != key} | {key: F.sum(F.when(F.col("_key").isNull(), F.col("_n")))}
+        repeated = F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1))
+        found = [(key, "unique", repeated), *((c, "not_null", nulls[c]) for c in required)]
+        totals = per_key.agg(*[F.coalesce(count, F.lit(0)).cast("long").alias(f"_{i}") for i, (_, _, count) in enumerate(found)])
+        parts.append(totals.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(test).alias("test"), F.col(f"_{i}").alias("failures"))
+            for i, (c, test, _) in enumerate(found)]))))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 def raise_for_failed_tests(report: DataFrame) -> list:
@@ -166,3 +174,20 @@ def pinned_contract_checks(pins: DataFrame, tables: dict[str, DataFrame]) -> Dat
         F.when(~F.col("valid"), F.lit("pin")).otherwise(F.lit("contract")).alias("check_name"),
         F.lit(None).cast("long").alias("failures"), F.lit(False).alias("passed"))
     return good.unionByName(bad)
+
+
+def ingest_state_audit(processed: DataFrame, bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Where the processed IDs and the stored events disagree, after a stopped run or a reset.
+
+    ``lost``: marked as processed but stored nowhere, so it is skipped for ever.  ``retried``: quarantined
+    but not marked, so it will be judged again.  ``unclaimed``: in bronze, but marked by no pipeline.
+    """
+    pair = ["pipeline_name", "event_id"]
+    marked = processed.groupBy(*pair).agg(F.min("processed_at").alias("since"))
+    rejected = quarantine.groupBy(*pair).agg(F.min("quarantined_at").alias("since"))
+    landed = bronze.groupBy("event_id").agg(F.min("ingested_at").alias("since"))
+    lost = marked.join(landed, "event_id", "left_anti").join(rejected, pair, "left_anti")
+    retried = rejected.join(marked, pair, "left_anti")
+    unclaimed = landed.join(marked, "event_id", "left_anti").withColumn("pipeline_name", F.lit(None).cast("string"))
+    found = [("lost", lost), ("retried", retried), ("unclaimed", unclaimed)]
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("problem"), *pair, "since") for name, df in found])

@@ -47,18 +47,20 @@ def exclude_quarantined(bronze: DataFrame, quarantine: DataFrame, releases: Data
 def silver_events(bronze: DataFrame, quarantine: DataFrame, releases: DataFrame | None = None) -> DataFrame:
     """The typed silver view.
 
-    The number check sits above a left join with the hidden IDs, so the
+    Values are typed before the join with the hidden IDs, so payloads are
+    not shuffled.  The check itself sits above that left join, where the
     optimizer cannot move it below the exclusion: only kept rows can fail.
     """
     hidden = hidden_ids(quarantine, releases).withColumn("_hidden", F.lit(True))
-    kept = payload_key_filter(bronze).join(hidden, "event_id", "left")
-    kept = kept.withColumn("_v", payload_value(F.col("payload")))
+    payload, value = F.col("payload"), F.col("_v")
+    typed = payload_key_filter(bronze).withColumn("_v", payload_value(payload)).select(
+        "event_id", "occurred_at", value_decimal(payload, value).alias("event_value"), "ingested_at",
+        value_is_number(payload, value).alias("_is_number"))
+    kept = typed.join(hidden, "event_id", "left")
     visible = F.col("_hidden").isNull()
-    guard = F.when(visible & ~value_is_number(F.col("_v")),
+    guard = F.when(visible & ~F.col("_is_number"),
                    F.raise_error(F.concat(F.lit(SILVER_CAST_ERROR), F.col("event_id")))).otherwise(F.lit(True))
-    return kept.where(visible).where(guard).select(
-        "event_id", "occurred_at", value_decimal(F.col("_v")).alias("event_value"), "ingested_at"
-    )
+    return kept.where(visible).where(guard).select("event_id", "occurred_at", "event_value", "ingested_at")
 
 
 def daily_event_metrics(silver: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def silver_cast_audit(accepted: DataFrame) -> DataFrame:
     """Accepted feed rows whose present, non-null value silver could not type as a number."""
     v = payload_value(F.col("payload"))
     df = accepted.withColumn("_v", v).where(payload_has_key(payload_keys(F.col("payload"))))
-    bad = F.col("_v").isNotNull() & ~value_is_number(F.col("_v"))
+    bad = F.col("_v").isNotNull() & ~value_is_number(F.col("payload"), F.col("_v"))
     return df.where(bad).select(
         "pipeline_name", "page_no", "pos", "event_id",
         value_json_type(F.col("_v")).alias("value_type"),

@@ -21,7 +21,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidemark.functions import id_key
+from tidemark.functions import id_key, utc_date
 from tidemark.operators.rules import (
     DEFAULT_MAX_AGE,
     DEFAULT_NOW,
@@ -114,6 +114,26 @@ def routing_outcome_counts(routed: DataFrame) -> DataFrame:
     )
 
 
+def routing_daily_outcomes(routed: DataFrame) -> DataFrame:
+    """Rows per pipeline, outcome and UTC event day; rows without a valid time have a null day.
+
+    ``n_stale`` counts the rows quarantined for their age.
+    """
+    return routed.groupBy("pipeline_name", utc_date(F.col("_ts")).alias("event_day"), "outcome").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("failed_rule") == "freshness").alias("n_stale"))
+
+
+def hot_id_report(feed: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` event IDs with the most feed rows, and their weight in each pipeline that has them."""
+    counts = feed.groupBy("pipeline_name", id_key(F.col("event_id")).alias("event_id")).agg(F.count(F.lit(1)).alias("n"))
+    order = [F.desc("id_rows"), F.asc("event_id")]
+    top = counts.groupBy("event_id").agg(F.sum("n").alias("id_rows")).orderBy(*order).limit(k)
+    top = top.withColumn("id_rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    sizes = feed.groupBy("pipeline_name").agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.join(F.broadcast(top), "event_id").join(sizes, "pipeline_name").select(
+        "id_rank", "event_id", "pipeline_name", "n", "id_rows", (F.col("n") / F.col("_rows")).alias("pipeline_share"))
+
+
 def skip_processed_ids(feed: DataFrame, processed: DataFrame) -> DataFrame:
     """Drop feed rows whose exact (pipeline, ID) pair was processed, counting the drops per pipeline.
 

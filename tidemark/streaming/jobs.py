@@ -87,17 +87,16 @@ def stream_quarantine_counts(spark: SparkSession, wh: Warehouse, quarantine_path
 
     The aggregation's state lives in the stream checkpoint; each batch's
     updated groups are appended with the batch ID, and the latest update
-    per group is the current count.
+    per group is the current count.  A batch replayed after a stop appends
+    the same figures under the same ID, so it completes a partial write and
+    changes nothing otherwise.
     """
     out = wh.location(COUNTS_TABLE)
     counts = read_stream(spark, quarantine_path, schemas.QUARANTINE, max_files).groupBy(
         "pipeline_name", "failed_rule").agg(F.count(F.lit(1)).alias("n"), F.max("quarantined_at").alias("last_quarantined_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if wh.exists(out):
-            rows = rows.join(spark.read.parquet(out).select("batch_id").distinct(), "batch_id", "left_anti")
-        rows.write.mode("append").parquet(out)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
 
     q = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{wh.root}/_streams/quarantine_counts")
          .foreachBatch(handle).trigger(availableNow=True).start())
@@ -115,7 +114,7 @@ def _day_parts(bronze_rows: DataFrame, sign: int) -> DataFrame:
     """Signed per-day contributions of bronze rows that silver would keep (value key present)."""
     v = payload_value(F.col("payload"))
     kept = bronze_rows.where(payload_has_key(payload_keys(F.col("payload")))).withColumn("_v", v)
-    num = value_decimal(F.col("_v"))
+    num = value_decimal(F.col("payload"), F.col("_v"))
 
     def signed(c: F.Column) -> F.Column:
         # Negation keeps the decimal type exact; multiplying by -1 would cost scale.
@@ -125,7 +124,7 @@ def _day_parts(bronze_rows: DataFrame, sign: int) -> DataFrame:
         signed(F.count(F.lit(1))).alias("d_rows"),
         signed(F.count(num)).alias("d_values"),
         signed(F.coalesce(F.sum(num), F.lit(0).cast("decimal(38,9)"))).cast("decimal(38,9)").alias("d_sum"),
-        signed(F.count_if(~value_is_number(F.col("_v")))).alias("d_bad"),
+        signed(F.count_if(~value_is_number(F.col("payload"), F.col("_v")))).alias("d_bad"),
     )
 
 
@@ -201,11 +200,12 @@ def stream_ingest(spark: SparkSession, wh: Warehouse, pages_path: str, now: date
     Each batch is an ingestion run over the pages that arrived in it: the
     range starts at the saved cursor, the rows are routed against the
     processed IDs (which hold every earlier batch's IDs), and the run is
-    staged and committed under the batch's run ID.
+    staged and committed under the batch's run ID.  A page's events must be
+    stored before its page row, which announces it.
     """
-    feed = wh.read("feed_events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        feed = wh.read("feed_events")  # lists the files anew: rows stored since the last batch count
         run_id = f"stream-{batch_id:012d}"
         arrived = batch.select("pipeline_name", "page_no", "cursor", "next_cursor", "fetched_at")
         rows = feed.join(arrived.select("pipeline_name", "page_no"), ["pipeline_name", "page_no"], "left_semi")
@@ -234,7 +234,7 @@ def stream_ingest(spark: SparkSession, wh: Warehouse, pages_path: str, now: date
     totals = runs.groupBy("pipeline_name").agg(
         *[F.sum(c).cast("long").alias(c) for c in
           ("pages_read", "records_ingested", "duplicates_skipped", "records_quarantined", "records_inserted")])
-    cursor = page_range(wh.read("feed_pages"), wh.read("pipeline_checkpoints"), feed, 0).select(
+    cursor = page_range(wh.read("feed_pages"), wh.read("pipeline_checkpoints"), wh.read("feed_events"), 0).select(
         "pipeline_name", F.col("current_cursor").alias("final_cursor"))
     out = cursor.join(totals, "pipeline_name", "left")
     zero = F.lit(0).cast("long")
