@@ -1,9 +1,13 @@
 import hashlib
 
+import numpy as np
+import pyarrow as pa
+
 from tests.llm.texts import WORD, corpus, table
 from tidemark.llm.components import components
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.repeated_spans import without_repeats
+from tidemark.llm.words import Words, span_hashes
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -60,3 +64,14 @@ def test_words_in_repeated_windows_are_cut(spark):
     for r in found:
         assert r.kept_text == texts[r.doc_id] if not r.n_removed else len(WORD.findall(r.kept_text)) == r.n_words - r.n_removed
     assert without_repeats(table(spark, rows).limit(0)).count() == 0
+
+
+def test_different_windows_with_half_a_hash_in_common_are_no_repeats(spark):
+    texts = [f"one phrase that many different texts have in common {i}" for i in range(400_000)]
+    words = Words(pa.array(texts))
+    half = span_hashes(words.hashes(), words.first[:-1], words.first[1:]).astype(np.uint32)
+    _, at, n = np.unique(half, return_inverse=True, return_counts=True)
+    alike = [texts[i] for i in np.flatnonzero(n[at] > 1)]
+    assert len(alike) > 10
+    found = without_repeats(table(spark, [(i, t, None) for i, t in enumerate(alike)]), window=10).collect()
+    assert [r.doc_id for r in found if r.n_removed] == []

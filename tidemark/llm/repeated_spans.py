@@ -27,9 +27,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.words import Words, chunks, span_hashes
+from tidemark.llm.words import Words, chunks, mix, span_hashes
 from tidemark.llm.work import stored
 
 KMER = 8
@@ -48,30 +49,57 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
+class Paths:
+    """The paths of several texts; ``size`` windows make up each, and all windows begin at the words ``starts``."""
+
+    def __init__(self, texts: pa.Array, window: int):
+        k = min(KMER, window)
+        words = Words(texts)
+        self.starts, row = words.windows(window)
+        self.hashes = words.hashes()
+        first = np.arange(len(self.hashes) - k + 1)
+        kmers = span_hashes(self.hashes, first, first + k)
+        least = sliding_argmin(kmers, window - k + 1)[self.starts]
+        heads = np.flatnonzero(np.diff(least, prepend=-1))
+        self.size = np.diff(heads, append=len(least))
+        self.text, self.kmer, start = row[heads], kmers[least[heads]], self.starts[heads]
+        self.base = words.first[self.text]  # first word of the path's text
+        self.start, self.stop = start - self.base, start - self.base + self.size - 1 + window
+        self.path = span_hashes(self.hashes, start, self.stop + self.base)
+
+
 def _paths(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    k = min(KMER, window)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            p = Paths(batch["text"], window)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].take(pa.array(p.text)), pa.array(p.kmer.view(np.int64)), pa.array(p.path.view(np.int64)),
+                    pa.array(p.start, pa.int32()), pa.array(p.stop, pa.int32()),
+                ],
+                ["doc_id", "kmer", "path", "start", "stop"],
+            )
+
+    return run
+
+
+def _windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every window of those paths of a text that its list ``opened`` names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            words = Words(batch["text"])
-            starts, row = words.windows(window)
-            if not len(starts):
-                continue
-            hashes = words.hashes()
-            first = np.arange(len(hashes) - k + 1)
-            kmers = span_hashes(hashes, first, first + k)
-            least = sliding_argmin(kmers, window - k + 1)[starts]
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1, [len(starts)]])
-            a, b, of = starts[cuts[:-1]], starts[cuts[1:] - 1] + window, row[cuts[:-1]]
-            single = span_hashes(hashes, starts, starts + window).astype(np.uint32).view(np.int32)
-            base = words.first[of]
+            p, opened = Paths(batch["text"], window), batch["opened"]
+            of = np.repeat(np.arange(len(opened), dtype=np.uint64), pc.list_value_length(opened).to_numpy())
+            named = opened.flatten().to_numpy().view(np.uint64) + mix(of)
+            chosen = np.repeat(np.isin(p.path + mix(p.text.astype(np.uint64)), named), p.size)
+            text, kmer, base = (np.repeat(x, p.size)[chosen] for x in (p.text, p.kmer, p.base))
+            start = p.starts[chosen]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"].take(pa.array(of)), pa.array(kmers[least[cuts[:-1]]].view(np.int64)),
-                    pa.array(span_hashes(hashes, a, b).view(np.int64)), pa.array(a - base, pa.int32()), pa.array(b - base, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(single)),
+                    batch["doc_id"].take(pa.array(text)), pa.array(kmer.view(np.int64)),
+                    pa.array(span_hashes(p.hashes, start, start + window).view(np.int64)), pa.array(start - base, pa.int32()),
                 ],
-                ["doc_id", "kmer", "path", "start", "stop", "windows"],
+                ["doc_id", "kmer", "hash", "start"],
             )
 
     return run
@@ -84,21 +112,19 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     id, don't count; a row with a null id neither repeats others nor is repeated.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    columns = "doc_id long, kmer long, path long, start int, stop int, windows array<int>"
-    found = stored(texts.mapInArrow(_paths(window), columns), "paths")
+    found = stored(texts.mapInArrow(_paths(window), "doc_id long, kmer long, path long, start int, stop int"), "paths")
 
     # One row per path: its first document and whether others have it.
     paths = stored(found.groupBy("kmer", "path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "path-firsts")
     shared = paths.where("first < last").select("path", "kmer", "first")
     whole = found.join(shared, ["kmer", "path"]).where("doc_id > first").select("doc_id", "start", "stop")
 
-    # Where a k-mer branches, compare windows between the first documents of its paths.
+    # Where a k-mer branches, compare windows between the first documents of its paths.  Their hashes are
+    # taken from the texts again: full ones of all windows would need more room than the texts.
     branching = paths.groupBy("kmer").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b")).where("n > 1 and a < b")
-    opened = paths.join(branching.select("kmer"), "kmer").select("kmer", "path", F.col("first").alias("doc_id"))
+    opened = paths.join(branching.select("kmer"), "kmer").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("path").alias("opened"))
     single = stored(
-        found.join(opened, ["kmer", "path", "doc_id"]).select("doc_id", "kmer", "start", F.posexplode("windows").alias("at", "hash"))
-        .select("doc_id", "kmer", "hash", (F.col("start") + F.col("at")).alias("start")),
-        "windows",
+        texts.join(opened.hint("shuffle_hash"), "doc_id").mapInArrow(_windows(window), "doc_id long, kmer long, hash long, start int"), "windows"
     )
     firsts = single.groupBy("kmer", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     parts = (
