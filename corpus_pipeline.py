@@ -11,36 +11,46 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.llm.bpe import encode
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.repeated_spans import without_repeats
+from tidemark.llm.row_keys import with_row_keys
 from tidemark.llm.source_mix import mix
 from tidemark.llm.toxicity import toxicity_scores
 from tidemark.llm.work import stored
 
 
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows with their key as the id."""
+    return rows.select(F.col("row_key").alias("doc_id"), *[c for c in rows.columns if c not in ("doc_id", "row_key")])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    rejected = toxicity_scores(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    rejected = toxicity_scores(rows, labels, others=("row_key",)).where("predicted = 1").select("row_key")
+    return rows.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; rows without an id can't stand for a group and go."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates."""
+    rows = with_row_keys(docs)
+    kept = near_duplicate_groups(_by_key(rows)).where("kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages of 50 words or more that an earlier document has."""
-    cut = without_repeats(docs).select("doc_id", F.col("kept_text").alias("text"))
-    joined = docs.drop("text").join(cut, "doc_id")
+    rows = with_row_keys(docs)
+    cut = without_repeats(_by_key(rows)).select(F.col("doc_id").alias("row_key"), F.col("kept_text").alias("text"))
+    joined = rows.drop("text").join(cut, "row_key")
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's share asks for."""
-    taken = mix(docs).where("copies > 0").select("doc_id", "copies")
+    rows = with_row_keys(docs)
+    taken = mix(_by_key(rows)).where("copies > 0").select(F.col("doc_id").alias("row_key"), "copies")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return docs.join(taken, "doc_id").select(*docs.columns, copies).drop("copy")
+    return rows.join(taken, "row_key").select(*docs.columns, copies).drop("copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

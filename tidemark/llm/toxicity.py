@@ -236,21 +236,22 @@ def _score(vocabulary: np.ndarray, p: Params) -> Callable[[Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             scores = text_scores(batch["text"], vocabulary, p)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+            yield batch.drop_columns(["text"]).append_column("score", pa.array(scores))
 
     return run
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, others: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each row of ``docs`` (``doc_id, text``).
 
     ``labels`` (``doc_id, toxic``) teaches the network, without the rows of the held-out fold.  Only the
-    text is scored; a text without words gets the score of an empty window.
+    text is scored; a text without words gets the score of an empty window.  ``others`` names further
+    columns of ``docs`` to return.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *others)
     known = label_sample(labels, "toxic", folds, held_out, MOST_LABELS)
     sample = texts.join(F.broadcast(known), "doc_id").dropDuplicates(["text"]).orderBy("doc_id").toArrow()
     vocabulary, p = train(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32))
-    scored = texts.mapInArrow(_score(vocabulary, p), "doc_id long, score double")
+    scored = texts.mapInArrow(_score(vocabulary, p), texts.drop("text").schema.add("score", "double"))
     outside = F.coalesce(fold("doc_id", folds) == held_out, F.lit(False)).alias("held_out")
-    return scored.select("doc_id", outside, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", outside, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *others)
