@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from tests.llm.texts import WORD, corpus, table
 from tidemark.llm.components import components
-from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.near_duplicates import near_duplicate_groups, shingle_sets, sketch
 from tidemark.llm.repeated_spans import without_repeats
 from tidemark.llm.words import Words, span_hashes
 
@@ -75,3 +75,16 @@ def test_different_windows_with_half_a_hash_in_common_are_no_repeats(spark):
     assert len(alike) > 10
     found = without_repeats(table(spark, [(i, t, None) for i, t in enumerate(alike)]), window=10).collect()
     assert [r.doc_id for r in found if r.n_removed] == []
+
+
+def test_similar_texts_with_unlike_sketches_are_linked(spark):
+    rows = []
+    for n in range(0, 200_000, 20_000):  # pairs with 8 of 10 words in common
+        texts = [" ".join(f"{i}.{w}" for w in (*range(8), end)) for i in range(n, n + 20_000) for end in "ab"]
+        bands, bits = sketch(*shingle_sets(pa.array(texts), 1))
+        unlike = np.bitwise_count(bits[::2] ^ bits[1::2]).sum(axis=1) > 60
+        for i in np.flatnonzero(unlike & (bands[::2] == bands[1::2]).any(axis=1)):
+            rows += [(len(rows), texts[2 * i], None), (len(rows) + 1, texts[2 * i + 1], None)]
+    assert rows
+    found = near_duplicate_groups(table(spark, rows), shingle_words=1, percent=80).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)

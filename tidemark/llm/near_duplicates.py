@@ -13,8 +13,8 @@ shingles reaches a threshold; linked documents form groups.
    pairs; links whose sketches are clearly apart are dropped.  What stays
    connected is a neighbourhood.
 4. Inside a neighbourhood, blocks of bounded size are compared with each
-   other: sketches first, then the full sets.  Only confirmed links that
-   join two parts leave the task.
+   other on the full sets.  Only confirmed links that join two parts leave
+   the task.
 
 A text with fewer words than a shingle is one shingle; a text without words
 (or a null one) has an empty set and links with nothing.
@@ -117,13 +117,12 @@ def _differing_bits(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words])
 
 
-def _links(percent: int, loosest: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Confirmed links between the blocks ``left`` and ``right`` of one neighbourhood; a spanning set of them."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
         ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
-        bits = np.array(rows["bits"].tolist(), np.int64).view(np.uint64)
         sizes = rows["shingles"].map(len).to_numpy()
         known, flat = np.unique(np.concatenate(rows["shingles"].tolist()), return_inverse=True)
         sets = np.split(flat.astype(np.int32), np.cumsum(sizes)[:-1])
@@ -133,13 +132,12 @@ def _links(percent: int, loosest: int) -> Callable[[pd.DataFrame], pd.DataFrame]
         theirs, first = np.concatenate([sets[j] for j in right]), np.cumsum(sizes[right]) - sizes[right]
         part, own, found = np.arange(len(ids)), np.zeros(len(known), np.uint8), []  # part: what is joined so far
         for i in left:
-            close = np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1, dtype=np.int64) <= loosest
-            close &= part[right] != part[i]
-            if close.any():
+            apart = part[right] != part[i]
+            if apart.any():
                 own[sets[i]] = 1
                 both = np.add.reduceat(own[theirs], first, dtype=np.int64)
                 own[sets[i]] = 0
-                for j in right[close & (100 * both >= percent * (sizes[i] + sizes[right] - both))]:
+                for j in right[apart & (100 * both >= percent * (sizes[i] + sizes[right] - both))]:
                     if part[i] != part[j]:
                         part[part == part[j]] = part[i]
                         found.append((ids[i], ids[j]))
@@ -180,7 +178,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     near = stored(components(close).withColumnRenamed("node", "doc_id"), "neighbourhoods")
 
     # Blocks of each neighbourhood against each other, on full sets.
-    members = near.join(classes.select("doc_id", "n_shingles", "bits"), "doc_id")
+    members = near.join(classes.select("doc_id", "n_shingles"), "doc_id")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = stored(
         members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "members"
@@ -190,10 +188,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = (
         members.join(sets, "doc_id").withColumn("other", other)
-        .select("component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "doc_id", "bits", "shingles")
+        .select("component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "doc_id", "shingles")
     )
-    loosest = most_differing_bits(percent / 100 - 0.2)  # five standard deviations below the threshold
-    links = compared.groupBy("component", "left", "right").applyInPandas(_links(percent, loosest), "a long, b long")
+    links = compared.groupBy("component", "left", "right").applyInPandas(_links(percent), "a long, b long")
     groups = components(links)
 
     placed = stored(
