@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import bpe, lattice, line_frequency, near_duplicates, repeated_spans, rule_ensemble, source_mix, token_counts, toxicity, vector_search
+from tidemark.llm import bpe, exact_dedup, lattice, line_frequency, near_duplicates, repeated_spans, rule_ensemble, source_mix, token_counts, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +31,11 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4, percent=80)
 
 
+def exact_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which of them stays."""
+    return exact_dedup.exact_duplicates(spark, f"{folder.rstrip('/')}/documents.parquet")
+
+
 def repeats_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat 50 words or more of an earlier one, and a hash of what is left."""
     return repeated_spans.without_repeats(_table(spark, folder, "documents"), window=50).drop("kept_text")
