@@ -25,8 +25,11 @@ from tidemark.streaming.jobs import read_stream
 
 BROADCAST_DIGESTS = 1_000_000  # repeated digests sent to every executor, 32 MB at most; beyond that texts are shuffled
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB; a task's store leaves its executor once the task has committed it to the work folder.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 _DOCS = "doc_id long, text string"
 _LOG = "doc_id long, file string, row long, sha binary"
 _GROUP = "digest binary, first struct<unnamed: boolean, doc_id: long, file: string, row: long>, n long, batch long"
@@ -34,12 +37,14 @@ _GROUP = "digest binary, first struct<unnamed: boolean, doc_id: long, file: stri
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def normalised(text: Column) -> Column:
