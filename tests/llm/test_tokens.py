@@ -45,6 +45,24 @@ def test_encoding_equals_the_tokenizer_library(spark, reference):
     assert texts == Counter((d, t or "") for d, t, _ in rows)
 
 
+def test_very_long_runs_at_the_default_piece_size(spark, reference):
+    """Made-up texts whose runs come after blank lines and between special tokens."""
+    rng = random.Random(7)
+    letters = "".join(rng.choices("abcdefghij", k=6000))
+    starts = ["para.\n\n", "x\n\n\n", "a  ", " \t ", "it's", "", "<|endoftext|>\n\n", "x \n<|endoftext|>"]
+    texts = [a + letters + b for a, b in zip(starts, ["", "\n\nend", "  ", "'s", "<|endoftext|>", " 1", "\n", ""])]
+    texts += [" " * 1_000_000, "a\n" + " " * 1_000_000 + "\nb", "\n" * 9000 + "x", letters + "\n\n" + letters + "\n\n\n" + "!" * 5000]
+    docs = table(spark, [(i, t, None) for i, t in enumerate(texts)])
+    ids = {r.doc_id: r.ids for r in bpe.encode(docs).collect()}
+    counts = Counter()
+    for r in section_token_counts(docs).collect():
+        counts[r.doc_id] += r.n_tokens
+    for i, text in enumerate(texts):
+        expected = reference.encode(text, add_special_tokens=False).ids
+        assert ids[i] == expected
+        assert counts[i] == len(expected)
+
+
 def test_joined_pieces_equal_one_encoding():
     coder, rng = codec(tokenizer_text()), random.Random(4)
     for _ in range(200):
@@ -59,6 +77,23 @@ def test_crossing_tokens_go_to_the_larger_part():
     assert allocate(np.array([4]), np.array([2, 4])).tolist() == [0]
 
 
+def test_tokens_of_each_line_by_character_offsets(spark, reference):
+    rows = [(i, t, None) for i, t in enumerate(["one line\n\n  two words\nend", "\n", "a b\n" * 3, "no break", "", "tail\n", "x\n\n\n\ny"])]
+    rows += [rows[0], (None, "a b\nc", None)]
+    expected = Counter()
+    for doc_id, text, _ in rows:
+        lines = text.splitlines(keepends=True) or [""]
+        starts = [sum(map(len, lines[:i])) for i in range(len(lines) + 1)]
+        counts = [0] * len(lines)
+        for a, b in reference.encode(text, add_special_tokens=False).offsets:
+            shares = [min(b, starts[i + 1]) - max(a, starts[i]) for i in range(len(lines))]
+            counts[shares.index(max(shares))] += 1
+        expected.update((doc_id, i, starts[i], starts[i + 1], n) for i, n in enumerate(counts))
+    assert Counter(map(tuple, section_token_counts(table(spark, rows)).collect())) == expected
+    assert section_token_counts(table(spark, rows).limit(0)).count() == 0
+    assert bpe.encode(table(spark, rows).limit(0)).count() == 0
+
+
 def test_section_counts_add_up_to_the_whole_text(spark, reference):
     rows = corpus()
     found = section_token_counts(table(spark, rows)).collect()

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.codec import PATTERN, Codec, codec, tokenizer_text
 
@@ -52,19 +53,25 @@ def _encode_whole(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def pieces(text: str, specials: list[str], size: int) -> list[tuple[int, bool, str]]:
-    """``(part, unsplit, piece)`` in text order: stretches to encode as they are, and pieces of long unsplit runs."""
+    """``(part, unsplit, piece)`` in text order: stretches to encode as they are, and pieces of long unsplit runs.
+
+    The pre-tokenizer splits white space by what comes after it, so its last match before a long run is a part of its own.
+    """
     out, part, begin = [], 0, 0
     marks = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
     bounds = [0, *(x for m in marks.finditer(text) for x in m.span()), len(text)]
     for a, b in zip(bounds, bounds[1:]):
         if marks.fullmatch(text, a, b):
             continue
+        before = a
         for m in regex.finditer(PATTERN, text[a:b]):
-            if m.end() - m.start() > size:
-                start, end = a + m.start(), a + m.end()
-                out.append((part, False, text[begin:start]))
-                out += [(part + 1, True, text[i : min(i + size, end)]) for i in range(start, end, size)]
-                part, begin = part + 2, end
+            start, end = a + m.start(), a + m.end()
+            if end - start > size:
+                before = max(before, begin)
+                out += [(part, False, text[begin:before]), (part + 1, True, text[before:start])]
+                out += [(part + 2, True, text[i : min(i + size, end)]) for i in range(start, end, size)]
+                part, begin = part + 3, end
+            before = start
     return [*out, (part, False, text[begin:])]
 
 
@@ -111,6 +118,19 @@ def join_all(parts: list[list[int]], coder: Codec) -> list[int]:
     return parts[0] if parts else []
 
 
+def may_run_on(text: Column, size: int) -> Column:
+    """Whether the pre-tokenizer may leave more than ``size`` characters of a text in one piece."""
+    return F.coalesce(text.rlike(rf"\S{{{size}}}|\s{{{size}}}"), F.lit(False))
+
+
+def encode_pieces(text: str, coder: Codec, size: int = PIECE) -> list[int]:
+    """Token ids of one text by way of its pieces, however long it runs on."""
+    ids: list[int] = []
+    for _, (*part,) in groupby(pieces(text, list(coder.specials), size), key=lambda piece: piece[0]):
+        ids += join_all([coder.encode_run(p.encode()) if unsplit else coder.encode(p).tolist() for _, unsplit, p in part], coder)
+    return ids
+
+
 def _join_texts(tokenizer: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         coder = codec(tokenizer)
@@ -132,7 +152,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, piece: int = PIECE) ->
     """
     spec = tokenizer_text(tokenizer)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs_on = F.coalesce(F.col("text").rlike(rf"\S{{{piece}}}|\s{{{piece}}}"), F.lit(False))
+    runs_on = may_run_on(F.col("text"), piece)
     whole = texts.where(~runs_on).mapInArrow(_encode_whole(spec), RESULT)
 
     long = texts.where(runs_on).withColumn("key", F.sha2("text", 256))

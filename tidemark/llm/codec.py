@@ -46,7 +46,7 @@ class Codec:
 
     def encode_run(self, run: bytes) -> list[int]:
         """Token ids of bytes that the pre-tokenizer leaves in one piece."""
-        return self.base._encode_single_piece(run)
+        return self.base._encode_single_piece(run) if run else []
 
     def decode(self, ids: np.ndarray | list[int]) -> bytes:
         return self.base.decode_bytes(ids)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.llm.bpe import PIECE, encode_pieces, may_run_on
 from tidemark.llm.codec import codec, tokenizer_text
 
 
@@ -38,10 +39,11 @@ def _count(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 counts, starts, ends = [], [], []
-                for text in part["text"].to_pylist():
+                for text, runs_on in zip(part["text"].to_pylist(), part["runs_on"].to_pylist()):
                     data = np.frombuffer((text or "").encode(), np.uint8)
                     end = np.append(np.flatnonzero(data[:-1] == 10) + 1, len(data))
-                    section = allocate(np.cumsum(coder.lengths[coder.encode(text or "")]), end)
+                    ids = encode_pieces(text, coder) if runs_on else coder.encode(text or "")
+                    section = allocate(np.cumsum(coder.lengths[ids]), end)
                     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before each byte
                     counts.append(np.bincount(section, minlength=len(end)))
                     ends.append(before[end])
@@ -61,7 +63,8 @@ def section_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataF
     """``doc_id, section, start, stop, n_tokens`` for every line of every text of ``docs`` (``doc_id, text``).
 
     ``start`` and ``stop`` count characters.  The counts of a text add up to the tokens of the whole text.
-    An empty or null text has one empty section without tokens.
+    An empty or null text has one empty section without tokens.  Each row is counted on its own, so rows without an
+    id, with the id of another row or repeated ones each have their sections.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", may_run_on(F.col("text"), PIECE).alias("runs_on"))
     return texts.mapInArrow(_count(tokenizer_text(tokenizer)), "doc_id long, section long, start long, stop long, n_tokens long")
