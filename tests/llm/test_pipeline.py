@@ -1,13 +1,17 @@
+import os
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_scores import labelled
 from tests.llm.texts import words
+from tidemark.llm.codec import codec, tokenizer_text
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+CLASHING = ["row_key", "nth", "copies", "copy", "kept_text", "doc", "key", "count"]
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +53,24 @@ def test_toxic_rows_go_alone(spark, tmp_path):
     after = found(corpus_pipeline.drop_toxic(spark, docs.union(odd), str(tmp_path)))
     assert after[toxic.doc_id, clean.text] == 1
     assert after[toxic.doc_id, toxic.text] == after[None, toxic.text] == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_all_stages_in_turn(spark, docs, tmp_path):
+    """Clean different texts all get through, whatever else their table holds."""
+    docs = docs.distinct()
+    named = docs.select("*", *(F.concat(F.lit(name), F.xxhash64("text").cast("string")).alias(name) for name in CLASHING))
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(1, 7)], "doc_id long, quality int, toxic int").limit(0)
+    labels.write.parquet(f"{tmp_path}/full/labels.parquet")
+    named.write.parquet(f"{tmp_path}/full/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, named, f"{tmp_path}/full")
+        assert after.columns == named.columns
+        assert {tuple(r) for r in after.collect()} == {tuple(r) for r in named.collect()}
+    coder = codec(tokenizer_text())
+    encoded = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    assert {(r.doc_id, coder.decode(r.ids).decode()) for r in encoded} == {(r.doc_id, r.text) for r in docs.collect()}
+
+    named.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/empty/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
