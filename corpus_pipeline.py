@@ -18,31 +18,31 @@ from tidemark.llm.work import stored
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
-    """Keyed rows with their key as the id."""
-    return rows.select(F.col("row_key").alias("doc_id"), *[c for c in rows.columns if c not in ("doc_id", "row_key")])
+    """What the operators read of keyed rows, with the key as the id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "doc.text", "doc.source")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     rows = with_row_keys(docs)
-    rejected = toxicity_scores(rows, labels, others=("row_key",)).where("predicted = 1").select("row_key")
-    return rows.join(rejected, "row_key", "left_anti").select(docs.columns)
+    scored = toxicity_scores(rows.select("row_key", "doc.doc_id", "doc.text"), labels, others=("row_key",))
+    return rows.join(scored.where("predicted = 1").select("row_key"), "row_key", "left_anti").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     rows = with_row_keys(docs)
     kept = near_duplicate_groups(_by_key(rows)).where("kept").select(F.col("doc_id").alias("row_key"))
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages of 50 words or more that an earlier document has."""
     rows = with_row_keys(docs)
-    cut = without_repeats(_by_key(rows)).select(F.col("doc_id").alias("row_key"), F.col("kept_text").alias("text"))
-    joined = rows.drop("text").join(cut, "row_key")
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = without_repeats(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "kept_text")
+    text = F.col("doc").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
+    return rows.join(cut, "row_key").select(text.alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     rows = with_row_keys(docs)
     taken = mix(_by_key(rows)).where("copies > 0").select(F.col("doc_id").alias("row_key"), "copies")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return rows.join(taken, "row_key").select(*docs.columns, copies).drop("copy")
+    return rows.join(taken, "row_key").select("doc", copies).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
