@@ -10,18 +10,28 @@ from pyspark.sql import Column, functions as F, types as T
 
 VALUE_KEY = "value"
 VALUE_TYPE = T.DecimalType(28, 9)
-_VALUE_STRUCT = T.StructType([T.StructField(VALUE_KEY, T.VariantType())])
 NUMBER_TEXT = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"  # a JSON number
 
 
-def payload_keys(p: Column) -> Column:
-    """Top-level keys of a JSON object, repeats included; NULL for arrays, scalars and invalid JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "\u0001"  # the key of an object that follows the text
+
 
-    The text is read as the only element of an array, so anything after the
-    object makes it invalid.
+def _elements(p: Column, kind: str) -> Column:
+    """The text read as the first element of an array that ends with a known object.
+
+    Whatever stands behind the first value breaks the array or moves its end, so only a text that is one whole
+    value gives an array of two.
     """
-    one = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(one) == 1, F.map_keys(F.get(one, 0)))
+    closed = F.concat(F.lit("["), p, F.lit(f',{{"\\u{ord(_END):04x}":""}}]'))
+    return F.from_json(closed, f"array<{kind}>", _STRICT)
+
+
+def payload_keys(p: Column) -> Column:
+    """Top-level keys of a JSON object, repeats included; NULL for arrays, scalars and invalid JSON."""
+    parts = _elements(p, "map<string,string>")
+    whole = (F.size(parts) == 2) & F.map_contains_key(F.get(parts, 1), F.lit(_END))
+    return F.when(whole, F.map_keys(F.get(parts, 0)))
 
 
 def payload_is_object(keys: Column) -> Column:
@@ -33,8 +43,13 @@ def payload_has_key(keys: Column, key: str = VALUE_KEY) -> Column:
 
 
 def payload_value(p: Column) -> Column:
-    """The last top-level ``value`` of the payload as a VARIANT (NULL when absent)."""
-    return F.from_json(p, _VALUE_STRUCT)[VALUE_KEY]
+    """The last top-level ``value`` of a JSON object as a VARIANT; NULL when it is absent or ``p`` is no object.
+
+    A JSON null is a variant of its own, so a value that is present is never NULL.
+    """
+    parts = _elements(p, f"struct<{VALUE_KEY}: variant, `{_END}`: string>")
+    whole = (F.size(parts) == 2) & F.get(parts, 1)[_END].isNotNull()
+    return F.when(whole, F.get(parts, 0)[VALUE_KEY])
 
 
 def value_json_type(v: Column) -> Column:

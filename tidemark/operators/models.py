@@ -53,7 +53,7 @@ def silver_events(bronze: DataFrame, quarantine: DataFrame, releases: DataFrame
     """
     hidden = hidden_ids(quarantine, releases).withColumn("_hidden", F.lit(True))
     payload, value = F.col("payload"), F.col("_v")
-    typed = payload_key_filter(bronze).withColumn("_v", payload_value(payload)).select(
+    typed = bronze.withColumn("_v", payload_value(payload)).where(value.isNotNull()).select(
         "event_id", "occurred_at", value_decimal(payload, value).alias("event_value"), "ingested_at",
         value_is_number(payload, value).alias("_is_number"))
     kept = typed.join(hidden, "event_id", "left")
@@ -97,9 +97,8 @@ def silver_exclusion_audit(bronze: DataFrame, quarantine: DataFrame, releases: D
 def silver_cast_audit(accepted: DataFrame) -> DataFrame:
     """Accepted feed rows whose present, non-null value silver could not type as a number."""
     v = payload_value(F.col("payload"))
-    df = accepted.withColumn("_v", v).where(payload_has_key(payload_keys(F.col("payload"))))
     bad = F.col("_v").isNotNull() & ~value_is_number(F.col("payload"), F.col("_v"))
-    return df.where(bad).select(
+    return accepted.withColumn("_v", v).where(bad).select(
         "pipeline_name", "page_no", "pos", "event_id",
         value_json_type(F.col("_v")).alias("value_type"),
         F.to_json(F.col("_v")).alias("value_text"),

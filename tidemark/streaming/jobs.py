@@ -112,8 +112,7 @@ def stream_quarantine_counts(spark: SparkSession, wh: Warehouse, quarantine_path
 
 def _day_parts(bronze_rows: DataFrame, sign: int) -> DataFrame:
     """Signed per-day contributions of bronze rows that silver would keep (value key present)."""
-    v = payload_value(F.col("payload"))
-    kept = bronze_rows.where(payload_has_key(payload_keys(F.col("payload")))).withColumn("_v", v)
+    kept = bronze_rows.withColumn("_v", payload_value(F.col("payload"))).where("_v is not null")
     num = value_decimal(F.col("payload"), F.col("_v"))
 
     def signed(c: F.Column) -> F.Column:
