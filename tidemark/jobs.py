@@ -133,8 +133,8 @@ def silver_events(spark, folder):
 
 
 def daily_event_metrics(spark, folder):
-    t = _tables(spark, folder)
-    return models.daily_event_metrics(models.silver_events(t.raw_events, t.quarantine_events))
+    """The daily series, published as the gold table of a warehouse."""
+    return refresh.publish_daily_metrics(_warehouse(spark, folder, "gold"))
 
 
 def silver_exclusion_audit(spark, folder):

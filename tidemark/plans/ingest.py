@@ -44,7 +44,7 @@ class State:
     def of(cls, wh: Warehouse) -> "State":
         return cls(wh.read("feed_pages"), wh.read("feed_events"), wh.read("pipeline_checkpoints"),
                    wh.read("processed_event_ids"), wh.read("raw_events"), wh.read("quarantine_events"),
-                   wh.read("ingest_runs"), wh.read("processed_id_resets"))
+                   wh.read("ingest_runs"), wh.read("processed_id_resets") if wh.has("processed_id_resets") else None)
 
 
 def effective_processed(processed: DataFrame, resets: DataFrame | None) -> DataFrame:
@@ -194,6 +194,7 @@ def incremental_ingest(
     quarantine: bool = True,
 ) -> DataFrame:
     """One ingestion run over all pipelines; returns one summary row per pipeline."""
+    wh.processed.create(wh.read("processed_event_ids"))
     staged = stage_run(wh, run_id, State.of(wh), now, max_pages, validate)
     commit_run(wh, run_id, staged, now, quarantine)
     return staged["summary"].select(*SUMMARY_COLUMNS)
@@ -285,6 +286,7 @@ def backfill_reset(wh: Warehouse, pipeline_name: str, run_id: str, now: datetime
     page 0.  IDs already in bronze are accepted without validation, so
     landed events stay in silver.
     """
+    wh.processed.create(wh.read("processed_event_ids"))
     state = State.of(wh)
     current = state.checkpoints.where(F.col("pipeline_name") == pipeline_name).agg(
         F.coalesce(F.max("run_seq"), F.lit(0)).alias("s"))

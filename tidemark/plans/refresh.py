@@ -1,9 +1,9 @@
 """Silver and gold refresh, and the daily chain of ingest, refresh and contracts.
 
 Silver is a temporary view over the warehouse tables.  Gold is computed,
-tested together with bronze and silver, and only then published as a new
-complete version of the gold table; readers take the newest complete
-version, so a failed refresh leaves the previous gold in place.
+tested together with bronze and silver, and only then published as the
+newest version of the gold table, so a failed refresh leaves the previous
+gold in place.
 """
 
 from __future__ import annotations
@@ -38,18 +38,14 @@ def silver_view(wh: Warehouse, name: str = "silver_events") -> DataFrame:
 
 
 def current_gold(wh: Warehouse) -> DataFrame | None:
-    """The newest complete published gold version, if any."""
-    base = wh.location(GOLD)
-    versions = [v for v in wh.list_dirs(base) if wh.exists(f"{base}/{v}/_SUCCESS")]
-    if not versions:
-        return None
-    return wh.spark.read.parquet(f"{base}/{versions[-1]}")
+    """The newest published gold, whether a refresh or a stream wrote it."""
+    return wh.published(GOLD)
 
 
-def next_version(wh: Warehouse) -> str:
-    """A new gold folder whose name sorts after every earlier one, whatever clock the refresh was given."""
-    numbers = [int(v[1:].split("-")[0]) for v in wh.list_dirs(wh.location(GOLD))]
-    return f"{wh.location(GOLD)}/v{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
+def publish_daily_metrics(wh: Warehouse) -> DataFrame:
+    """Rebuild gold from bronze and quarantine, replace the published table in full, and return it."""
+    wh.publish(GOLD, daily_event_metrics(silver_view(wh)))
+    return current_gold(wh)
 
 
 def medallion_refresh(wh: Warehouse, now: datetime = DEFAULT_NOW) -> RefreshResult:
@@ -59,8 +55,7 @@ def medallion_refresh(wh: Warehouse, now: datetime = DEFAULT_NOW) -> RefreshResu
     """
     silver = silver_view(wh)
     gold = daily_event_metrics(silver)
-    version = next_version(wh)
-    staged_gold = f"{wh.root}/_staging/gold/{version.rsplit('/', 1)[1]}"
+    staged_gold = f"{wh.root}/_staging/gold/{uuid.uuid4().hex}"
     gold.write.parquet(staged_gold)
     staged = wh.spark.read.parquet(staged_gold)
     report = layer_test_report({"bronze": wh.read("raw_events"), "silver": silver, "gold": staged})
@@ -69,7 +64,7 @@ def medallion_refresh(wh: Warehouse, now: datetime = DEFAULT_NOW) -> RefreshResu
     failed = [r.asDict() for r in rows if not r["passed"]]
     if failed:
         return RefreshResult(report, False, LayerTestsFailed(failed))
-    staged.write.parquet(version)
+    wh.publish(GOLD, staged)
     return RefreshResult(report, True)
 
 

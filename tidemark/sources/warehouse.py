@@ -1,10 +1,14 @@
-"""Append-only Parquet tables layered over a read-only base folder.
+"""Append-only Parquet tables layered over a read-only base folder, and tables published in versions.
 
 A table is the base folder's ``<name>.parquet`` (if any) plus the batches
 appended under ``<root>/<name>/``.  Nothing is rewritten or deleted: keyed
 appends skip keys already present, so a retried write adds nothing twice.
 Extra columns of appended rows (such as the ``run_seq`` of processed IDs)
 read as NULL on base rows.
+
+A table that is replaced in full, such as gold, is a row of numbered versions.
+Batch and streaming writers publish into the same row, and readers take the
+newest complete version.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark import schemas
+from tidemark.sources.processed_ids import ProcessedIds
 
 # Columns appended rows carry beyond the table's base schema.
 EXTRA_COLUMNS = {
@@ -37,6 +42,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self.processed = ProcessedIds(self, "processed_event_ids", table_schema("processed_event_ids"))
 
     # file system -----------------------------------------------------------
     def _fs_path(self, path: str):
@@ -64,6 +70,8 @@ class Warehouse:
 
     def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """The table's rows; ``exclude_batch`` leaves out one committed batch (the state before it)."""
+        if name == self.processed.name and self.processed.exists():
+            return self.processed.read()
         schema = table_schema(name)
         parts = []
         if self.base and self.exists(f"{self.base}/{name}.parquet"):
@@ -94,6 +102,9 @@ class Warehouse:
             for f in schema.fields])
         if key:
             out = out.join(self.read(name).select(*key).distinct(), key, "left_anti")
+        if name == self.processed.name and self.processed.exists():
+            self.processed.append(out)
+            return
         out.write.mode("append").parquet(self.location(name))
 
     def append_batch(self, name: str, rows: DataFrame, batch_key: str) -> None:
@@ -125,6 +136,33 @@ class Warehouse:
                     break
         return paths
 
+    def has(self, name: str) -> bool:
+        """Whether anything was ever appended to a table that has no rows in the base folder."""
+        return self.exists(self.location(name))
+
+    # versions ----------------------------------------------------------------
+    def _versions(self, name: str) -> list[str]:
+        return [v for v in self.list_dirs(self.location(name)) if v.startswith("v")]
+
+    def publish(self, name: str, rows: DataFrame, writer: str | None = None) -> None:
+        """Make ``rows`` the newest version of a table.
+
+        A ``writer`` that may repeat a version, such as a stream's batch, gives it a name; under one name only
+        the first complete version counts.
+        """
+        versions = self._versions(name)
+        if writer and any(v.endswith(f"-{writer}") and self.exists(f"{self.location(name)}/{v}/_SUCCESS") for v in versions):
+            return
+        number = max((int(v[1:].split("-")[0]) for v in versions), default=0) + 1
+        rows.write.parquet(f"{self.location(name)}/v{number:010d}-{writer or uuid.uuid4().hex[:12]}")
+
+    def published(self, name: str) -> DataFrame | None:
+        """The newest complete version, if there is any."""
+        for version in reversed(self._versions(name)):
+            if self.exists(f"{self.location(name)}/{version}/_SUCCESS"):
+                return self.spark.read.schema(table_schema(name)).parquet(f"{self.location(name)}/{version}")
+        return None
+
     # staging -----------------------------------------------------------------
     def staged(self, run_id: str, build: list) -> Staged:
         """Write each step of ``build`` once per run and read it back.

@@ -19,6 +19,7 @@ from tidemark.functions import id_key
 from tidemark.functions import payload_has_key, payload_keys, payload_value, utc_day_start, value_decimal, value_is_number
 from tidemark.operators.models import SILVER_CAST_ERROR
 from tidemark.operators.rules import DEFAULT_NOW
+from tidemark.plans.refresh import GOLD
 from tidemark.plans.ingest import SUMMARY_COLUMNS, State, commit_run, run_summary, new_bronze_rows, effective_processed
 from tidemark.operators.routing import route
 from tidemark.sources.feed import page_range, pages_in_range
@@ -166,7 +167,6 @@ def stream_daily_metrics(spark: SparkSession, wh: Warehouse, bronze_path: str, q
         F.lit("quarantine").alias("_kind"), "event_id", F.lit(None).cast("timestamp").alias("occurred_at"),
         F.lit(None).cast("string").alias("payload"), F.lit(None).cast("timestamp").alias("ingested_at"),
         "pipeline_name", "run_id")
-    gold = wh.location("gold_daily_event_metrics")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = f"gold-{batch_id:012d}"
@@ -182,9 +182,7 @@ def stream_daily_metrics(spark: SparkSession, wh: Warehouse, bronze_path: str, q
         wh.append_batch("gold_day_parts", parts, key)
         wh.append_batch("quarantine_events", new_q, key)
         wh.append_batch("raw_events", new_b, key)
-        if not any(v.startswith(key) and wh.exists(f"{gold}/{v}/_SUCCESS") for v in wh.list_dirs(gold)):
-            current = gold_from_parts(wh.read("gold_day_parts"), fail_on_bad=False)
-            current.write.parquet(f"{gold}/{key}-{uuid.uuid4().hex[:8]}")
+        wh.publish(GOLD, gold_from_parts(wh.read("gold_day_parts"), fail_on_bad=False), writer=key)
 
     _run_available(b.unionByName(q), f"{wh.root}/_streams/gold", handle)
     return gold_from_parts(wh.read("gold_day_parts"))
