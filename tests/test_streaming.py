@@ -1,10 +1,13 @@
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.operators import models
-from tidemark.plans import ingest
+from tidemark.plans import ingest, refresh
 from tidemark.sources.tables import TableFolder
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import jobs as streams
@@ -40,26 +43,96 @@ def test_stream_dedup_emits_each_id_once_across_restarts(spark, sf001):
     assert bad.count() == 0
 
 
-def test_stream_ingest_equals_one_batch_run(spark, sf001):
-    t = TableFolder(spark, sf001)
-    batch_wh = fresh_wh(spark, sf001)
-    expected = {r.pipeline_name: r.asDict() for r in ingest.incremental_ingest(batch_wh, "once").collect()}
-    src = split_files(t.feed_pages, "page_no", 3)
-    wh = fresh_wh(spark, sf001)
-    got = {r.pipeline_name: r.asDict() for r in streams.stream_ingest(spark, wh, src, max_files=1).collect()}
+def summary(df):
+    return sorted(tuple(r) for r in df.collect())
+
 
-    def without_insert_credit(rows):
-        # Which pipeline is credited with a shared ID's insert depends on arrival order; the total does not.
-        return {k: {c: x for c, x in v.items() if c != "records_inserted"} for k, v in rows.items()}
+TABLES = {
+    "raw_events": ["event_id"],
+    "quarantine_events": ["pipeline_name", "event_id", "failed_rule", "page_no", "pos"],
+    "processed_event_ids": ["pipeline_name", "event_id"],
+}
 
-    assert without_insert_credit(got) == without_insert_credit(expected)
-    assert sum(v["records_inserted"] for v in got.values()) == sum(v["records_inserted"] for v in expected.values())
-    again = {r.pipeline_name: r.asDict() for r in streams.stream_ingest(spark, wh, src, max_files=1).collect()}
-    assert again == got
-    def ids(w):
-        return sorted(r.event_id for r in w.read("raw_events").collect())
 
-    assert ids(wh) == ids(batch_wh)
+def contents(wh):
+    return {name: sorted(map(repr, wh.read(name).select(*columns).collect())) for name, columns in TABLES.items()}
+
+
+def parts(df, folder, groups):
+    """One file per group of pages, written in the groups' order; ``groups`` lists page numbers."""
+    for i, pages in enumerate(groups):
+        df.where(F.col("page_no").isin(list(pages))).coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
+    return folder + "/part-*"
+
+
+def test_stream_ingest_equals_one_batch_run(spark, sf001):
+    t = TableFolder(spark, sf001)
+    last = t.feed_pages.agg(F.max("page_no")).first()[0]
+    batch_wh = fresh_wh(spark, sf001)
+    expected = summary(ingest.incremental_ingest(batch_wh, "once"))
+    folder, wh = tempfile.mkdtemp(prefix="tidemark-stream-src-"), fresh_wh(spark, sf001)
+    # Events arrive last pages first, pages in order: most of each waits for the other.
+    pages = parts(t.feed_pages, f"{folder}/pages", [range(0, 3), range(3, last + 1)])
+    events = parts(t.feed_events, f"{folder}/events", [range(5, last + 1), range(2, 5), range(0, 2)])
+    assert summary(streams.stream_ingest(spark, wh, pages, events, max_files=1)) == expected
+    assert contents(wh) == contents(batch_wh)
+    assert summary(streams.stream_ingest(spark, wh, pages, events, max_files=1)) == expected
+    assert contents(wh) == contents(batch_wh)
+
+
+def small_feed(spark):
+    """Two pipelines that share IDs, and one empty page."""
+    when, ok = "2026-07-10T10:00:00Z", '{"value": 1}'
+    feed = [(p, page, pos, i, when, ok) for p, page, ids in (
+        ("a", 0, "xyx"), ("a", 2, "xw"), ("b", 0, "yv"), ("b", 1, "wwu")) for pos, i in enumerate(ids)]
+    pages = [("a", 0, "", "a1", None), ("a", 1, "a1", "a2", None), ("a", 2, "a2", "", None), ("b", 0, "", "b1", None), ("b", 1, "b1", "b1", None)]
+    return spark.createDataFrame(feed, schemas.FEED), spark.createDataFrame(pages, schemas.PAGES)
+
+
+def test_a_stop_inside_a_batch_changes_no_result(spark, monkeypatch):
+    feed, pages = small_feed(spark)
+    base = tempfile.mkdtemp(prefix="tidemark-base-")
+    feed.write.parquet(f"{base}/feed_events.parquet")
+    pages.write.parquet(f"{base}/feed_pages.parquet")
+    batch_wh = fresh_wh(spark, base)
+    expected = summary(ingest.incremental_ingest(batch_wh, "once"))
+    assert [(r[0], r[5]) for r in expected] == [("a", 3), ("b", 2)]
+
+    later = F.col("pipeline_name") == "b"
+    folder = tempfile.mkdtemp(prefix="tidemark-stream-src-")
+    for name, df in (("events", feed), ("pages", pages)):
+        for i, part in enumerate([later, ~later]):
+            df.where(part).coalesce(1).write.parquet(f"{folder}/{name}/part-{i}")
+    source = f"{folder}/pages/part-*", f"{folder}/events/part-*"
+    wh, append, writes = fresh_wh(spark, base), Warehouse.append, 0
+
+    def stopping(self, name, rows, key=None):
+        nonlocal writes
+        writes += 1
+        if writes in (3, 10):  # inside the batch, and inside the run after it that takes the empty page
+            raise RuntimeError("stopped")
+        append(self, name, rows, key)
+
+    monkeypatch.setattr(Warehouse, "append", stopping)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            streams.stream_ingest(spark, wh, *source)
+    assert summary(streams.stream_ingest(spark, wh, *source)) == expected
+    assert contents(wh) == contents(batch_wh)
+
+
+def test_stream_and_refresh_publish_gold_in_one_warehouse(spark):
+    day, ok = datetime(2026, 7, 1, 10), '{"value": 2}'
+    folder, wh = tempfile.mkdtemp(prefix="tidemark-stream-src-"), fresh_wh(spark)
+    spark.createDataFrame([], schemas.QUARANTINE).write.parquet(f"{folder}/quarantine/part-0")
+    for i in range(3):
+        spark.createDataFrame([(f"e{i}", day, ok, day)], schemas.BRONZE).write.parquet(f"{folder}/bronze/part-{i}")
+        streams.stream_daily_metrics(spark, wh, f"{folder}/bronze/part-*", f"{folder}/quarantine/part-*")
+        assert refresh.current_gold(wh).first().event_count == i + 1
+        assert refresh.medallion_refresh(wh).published
+        assert refresh.current_gold(wh).first().event_count == i + 1
+    wh.append("raw_events", spark.createDataFrame([("late", day, ok, day)], schemas.BRONZE))
+    assert refresh.publish_daily_metrics(wh).first().event_count == 4
 
 
 def test_stream_quarantine_counts(spark, sf001):
@@ -86,10 +159,6 @@ def test_stream_daily_metrics_equals_batch_gold(spark, sf001):
 
 
 def test_late_quarantine_hides_an_old_day_and_precision_survives(spark):
-    from datetime import datetime
-
-    from tidemark import schemas
-
     folder = tempfile.mkdtemp(prefix="tidemark-stream-src-")
     old, ing = datetime(2026, 6, 1, 10), datetime(2026, 7, 1)
     spark.createDataFrame([("a", old, '{"value": 0.123456789}', ing), ("b", old, '{"value": 1}', ing),

@@ -436,4 +436,4 @@ def stream_daily_metrics(spark, folder):
 
 def stream_ingest(spark, folder):
     wh = _warehouse(spark, folder, "stream-ingest")
-    return streams.stream_ingest(spark, wh, f"{folder}/feed_pages.parquet")
+    return streams.stream_ingest(spark, wh, f"{folder}/feed_pages.parquet", f"{folder}/feed_events.parquet")

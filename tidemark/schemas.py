@@ -158,6 +158,13 @@ GOLD_PARTS = T.StructType([
     T.StructField("d_bad", T.LongType()),
 ])
 
+# What streaming ingestion accepted, per run; ``is_new`` marks IDs that the run landed in bronze.
+STREAM_ACCEPTED = T.StructType([
+    T.StructField("event_id", T.StringType()),
+    T.StructField("pipeline_name", T.StringType()),
+    T.StructField("is_new", T.BooleanType()),
+])
+
 # Tables of the engine's warehouse and their schemas.
 TABLES = {
     "feed_events": FEED,
@@ -174,4 +181,5 @@ TABLES = {
     "processed_id_resets": PROCESSED_RESETS,
     "gold_daily_event_metrics": GOLD,
     "gold_day_parts": GOLD_PARTS,
+    "stream_accepted_ids": STREAM_ACCEPTED,
 }

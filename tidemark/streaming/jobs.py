@@ -9,7 +9,8 @@ earlier batches lives in the warehouse tables.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -20,10 +21,8 @@ from tidemark.functions import payload_has_key, payload_keys, payload_value, utc
 from tidemark.operators.models import SILVER_CAST_ERROR
 from tidemark.operators.rules import DEFAULT_NOW
 from tidemark.plans.refresh import GOLD
-from tidemark.plans.ingest import SUMMARY_COLUMNS, State, commit_run, run_summary, new_bronze_rows, effective_processed
-from tidemark.operators.routing import route
-from tidemark.sources.feed import page_range, pages_in_range
 from tidemark.sources.warehouse import Warehouse
+from tidemark.streaming import arrivals
 
 
 def _run_available(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -33,6 +32,19 @@ def _run_available(stream: DataFrame, checkpoint: str, handler) -> None:
     q.awaitTermination()
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the streams started inside."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``path``: a folder, a glob, or a single table file."""
     reader = spark.readStream.schema(schema)
@@ -53,28 +65,32 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 # Dedup ---------------------------------------------------------------------------
 
 DEDUP_TABLE = "stream_distinct_ids"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_dedup(spark: SparkSession, wh: Warehouse, feed_path: str, max_files: int | None = None) -> DataFrame:
     """Emit each event ID once across the whole feed, however late a copy arrives.
 
-    A batch is first reduced to one copy per ID (a partial ``min``, so a hot
-    ID is cut down before the shuffle), then IDs emitted by earlier batches
-    are dropped.  No watermark: no event is ever dropped for lateness.
+    A first stream reduces each micro-batch to one copy per ID (a partial ``min``, so a hot ID is cut down before the
+    shuffle).  A second one drops IDs that were emitted before.  It knows them from Spark's state store, on disk,
+    and never reads them again.  No watermark: no event is ever dropped for lateness.
     """
-    out = wh.location(DEDUP_TABLE)
+    copies, out = wh.location("stream_id_copies"), wh.location(DEDUP_TABLE)
+    schema = "event_id string, pipeline_name string, page_no bigint, pos bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(id_key(F.col("event_id")).alias("event_id")).agg(
-            F.min(F.struct("pipeline_name", "page_no", "pos")).alias("_c"))
-        rows = firsts.select("event_id", "_c.pipeline_name", "_c.page_no", "_c.pos")
-        if wh.exists(out):
-            rows = rows.join(spark.read.parquet(out).select("event_id"), "event_id", "left_anti")
-        rows.write.mode("append").parquet(out)
+        firsts = batch.groupBy(id_key(F.col("event_id")).alias("event_id")).agg(F.min(F.struct("pipeline_name", "page_no", "pos")).alias("_c"))
+        # A repeated batch only writes more copies, which the second stream drops.
+        firsts.select("event_id", "_c.*").write.mode("append").parquet(copies)
 
-    _run_available(read_stream(spark, feed_path, schemas.FEED, max_files), f"{wh.root}/_streams/dedup", handle)
-    return spark.read.parquet(out) if wh.exists(out) else spark.createDataFrame(
-        [], "event_id string, pipeline_name string, page_no bigint, pos bigint")
+    _run_available(read_stream(spark, feed_path, schemas.FEED, max_files), f"{wh.root}/_streams/id_copies", handle)
+    if not wh.exists(copies):
+        return spark.createDataFrame([], schema)
+    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
+        once = spark.readStream.schema(schema).parquet(copies).dropDuplicates(["event_id"])
+        query = once.writeStream.option("checkpointLocation", f"{wh.root}/_streams/dedup").trigger(availableNow=True).start(out)
+        query.awaitTermination()
+    return spark.read.schema(schema).parquet(out)
 
 
 # Running quarantine counts -------------------------------------------------------
@@ -190,50 +206,21 @@ def stream_daily_metrics(spark: SparkSession, wh: Warehouse, bronze_path: str, q
 
 # Streaming ingestion -------------------------------------------------------------
 
-def stream_ingest(spark: SparkSession, wh: Warehouse, pages_path: str, now: datetime = DEFAULT_NOW,
+def stream_ingest(spark: SparkSession, wh: Warehouse, pages_path: str, feed_path: str, now: datetime = DEFAULT_NOW,
                   max_files: int | None = None) -> DataFrame:
-    """Restartable ingestion of newly arrived pages, committing state per micro-batch.
+    """Restartable ingestion of newly arrived pages and events, committing state per micro-batch.
 
-    Each batch is an ingestion run over the pages that arrived in it: the
-    range starts at the saved cursor, the rows are routed against the
-    processed IDs (which hold every earlier batch's IDs), and the run is
-    staged and committed under the batch's run ID.  A page's events must be
-    stored before its page row, which announces it.
+    Both tables are streamed.  A page is read once its row, its events and every earlier page have arrived.
     """
+    wh.processed.create(wh.read("processed_event_ids"))
+    arrivals.finish_stopped_run(wh, now)
+    pages = read_stream(spark, pages_path, schemas.PAGES, max_files).withColumn("is_page", F.lit(True))
+    rows = read_stream(spark, feed_path, schemas.FEED, max_files).withColumn("is_page", F.lit(False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feed = wh.read("feed_events")  # lists the files anew: rows stored since the last batch count
-        run_id = f"stream-{batch_id:012d}"
-        arrived = batch.select("pipeline_name", "page_no", "cursor", "next_cursor", "fetched_at")
-        rows = feed.join(arrived.select("pipeline_name", "page_no"), ["pipeline_name", "page_no"], "left_semi")
-        state = State(arrived, rows, wh.read("pipeline_checkpoints"), wh.read("processed_event_ids"),
-                      wh.read("raw_events"), resets=wh.read("processed_id_resets"))
-
-        def ranges(_):
-            return page_range(state.pages, state.checkpoints, state.feed, None)
-
-        def routed(done):
-            in_range = pages_in_range(state.feed, done["ranges"])
-            return route(in_range, effective_processed(state.processed, state.resets), now,
-                         keep=("payload", "occurred_at"))
-
-        def bronze(done):
-            return new_bronze_rows(done["routed"].where(F.col("outcome") == "accepted"), state.bronze, now)
-
-        def summary(done):
-            return run_summary(done["ranges"], done["routed"], done["bronze"])
-
-        staged = wh.staged(run_id, [("ranges", ranges), ("routed", routed), ("bronze", bronze), ("summary", summary)])
-        commit_run(wh, run_id, staged, now, quarantine=True)
-
-    _run_available(read_stream(spark, pages_path, schemas.PAGES, max_files), f"{wh.root}/_streams/ingest", handle)
-    runs = wh.read("ingest_runs").where(F.col("run_id").startswith("stream-"))
-    totals = runs.groupBy("pipeline_name").agg(
-        *[F.sum(c).cast("long").alias(c) for c in
-          ("pages_read", "records_ingested", "duplicates_skipped", "records_quarantined", "records_inserted")])
-    cursor = page_range(wh.read("feed_pages"), wh.read("pipeline_checkpoints"), wh.read("feed_events"), 0).select(
-        "pipeline_name", F.col("current_cursor").alias("final_cursor"))
-    out = cursor.join(totals, "pipeline_name", "left")
-    zero = F.lit(0).cast("long")
-    return out.select("pipeline_name", *[F.coalesce(F.col(c), zero).alias(c) for c in SUMMARY_COLUMNS[1:-1]],
-                      "final_cursor").select(*SUMMARY_COLUMNS)
+        arrivals.read_arrivals(wh, f"{arrivals.PREFIX}{batch_id:012d}", now, batch.where("is_page").select(*schemas.PAGES.fieldNames()),
+                               batch.where("not is_page").select(*schemas.FEED.fieldNames()))
+
+    _run_available(pages.unionByName(rows, allowMissingColumns=True), f"{wh.root}/_streams/ingest", handle)
+    arrivals.read_pages_without_events(wh, now)
+    return arrivals.ingested(wh)
