@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.operators.routing import route
 from tidemark.plans import ingest
+from tidemark.sources.feed import page_range, pages_in_range
 from tidemark.plans.flagship import routed_quarantine_rows
 from tidemark.sources.warehouse import Warehouse
 
@@ -100,13 +102,33 @@ def test_retry_after_a_stop_equals_one_clean_run(spark):
 def test_summary_laws_on_the_tables(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tidemark-wh-"), base=sf001)
     state = ingest.State.of(wh)
-    s = ingest.ingestion_summary(state).collect()
-    ranges, routed = ingest.plan_routing(state)
-    rows = routed.groupBy("pipeline_name").count().collect()
-    per = {r.pipeline_name: r["count"] for r in rows}
-    for r in s:
+    found = ingest.ingestion_summary(state).collect()
+    read = pages_in_range(state.feed, page_range(state.pages, state.checkpoints, state.feed))
+    per = {r.pipeline_name: r["count"] for r in read.groupBy("pipeline_name").count().collect()}
+    for r in found:
         assert r.records_ingested + r.records_quarantined + r.duplicates_skipped == per.get(r.pipeline_name, 0)
-        assert r.records_inserted <= r.records_ingested
+    assert sorted(map(tuple, found)) == sorted(map(tuple, ingest.incremental_ingest(wh, "r1").collect()))
+
+
+def test_a_run_leaves_stored_ids_where_they_are(spark, sf001):
+    """Only the run's own rows are shuffled: no exchange stands above the scan of the stored IDs."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tidemark-wh-"), base=sf001)
+    wh.processed.create(wh.read("processed_event_ids"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed = route(wh.read("feed_events"), wh.read("processed_event_ids"))
+        plan = routed._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(i for i, line in enumerate(plan) if "Bucketed: true" in line)
+    depth = len(plan[scan]) - len(plan[scan].lstrip(" :+-"))
+    for line in reversed(plan[:scan]):
+        here = len(line) - len(line.lstrip(" :+-"))
+        if here < depth:
+            depth = here
+            assert "Exchange" not in line
+            if "Join" in line:
+                break
 
 
 @pytest.mark.parametrize("split", [1])

@@ -30,12 +30,15 @@ from tidemark.operators.rules import (
     with_record_checks,
 )
 
+PARTS = 64  # of a pipeline's rows, where they meet one row per pipeline
+
 ROUTE_COLUMNS = ["pipeline_name", "page_no", "pos", "event_id", "outcome", "failed_rule", "failure_message"]
 
 
 def processed_keys(processed: DataFrame) -> DataFrame:
     """Distinct ``(pipeline_name, _key)`` pairs of the processed-ID state."""
-    return processed.select("pipeline_name", id_key(F.col("event_id")).alias("_key")).distinct()
+    key = F.col("_key") if "_key" in processed.columns else id_key(F.col("event_id")).alias("_key")
+    return processed.select("pipeline_name", key).distinct()
 
 
 def route(
@@ -145,6 +148,9 @@ def skip_processed_ids(feed: DataFrame, processed: DataFrame) -> DataFrame:
     flagged = feed.select("pipeline_name", "page_no", "pos", "event_id").join(
         pages.withColumn("_hit", F.lit(True)), ["pipeline_name", "event_id", "page_no"], "left")
     skipped = flagged.groupBy("pipeline_name").agg(F.count_if(F.col("_hit").isNotNull()).alias("skipped_in_pipeline"))
-    kept = flagged.where(F.col("_hit").isNull()).drop("_hit")
-    return kept.join(skipped, "pipeline_name").select(
+    # A pipeline's count goes to many parts of its rows, so a large pipeline stays spread.
+    part = F.pmod("page_no", F.lit(PARTS)).cast("int")
+    skipped = skipped.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    kept = flagged.where(F.col("_hit").isNull()).withColumn("_part", part)
+    return kept.join(skipped, ["pipeline_name", "_part"]).select(
         "pipeline_name", "page_no", "pos", "event_id", F.col("skipped_in_pipeline").cast("long"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions import (
     first_k_joined,
@@ -22,6 +22,7 @@ from tidemark.functions import (
     payload_is_object,
     payload_keys,
 )
+from tidemark.functions.messages import MESSAGE_ID_CAP
 from tidemark.schemas import FAILURE
 
 DEFAULT_NOW = datetime(2026, 7, 15, 12, 0, 0, tzinfo=timezone.utc)
@@ -172,28 +173,41 @@ def rule_uniqueness(feed: DataFrame, keys: tuple[str, ...] = ("pipeline_name",))
     )
 
 
+def page_results(feed: DataFrame, now: datetime = DEFAULT_NOW, max_age: timedelta = DEFAULT_MAX_AGE) -> DataFrame:
+    """``pipeline_name, page_no, results``: everything the suite says about a page, in order.
+
+    A page is bounded, so its rows meet in one group, and one pass over the feed yields all results.
+    """
+    columns = ["pos", "_key", "_schema_msg", "_missing", "_stale"]
+    pages = with_record_checks(feed, now, max_age).groupBy("pipeline_name", "page_no").agg(
+        F.sort_array(F.collect_list(F.struct(*columns))).alias("_rows"))
+    keys = F.transform("_rows", lambda r: r["_key"])
+    pages = pages.withColumn("_sorted", F.array_sort(keys)).select(
+        "pipeline_name", "page_no", "_rows",
+        F.transform(F.filter("_rows", lambda r: r["_missing"]), lambda r: r["_key"]).alias("_missing"),
+        F.array_distinct(F.filter("_sorted", lambda k, i: (i > 0) & (F.get("_sorted", i - 1) == k))).alias("_repeated"),
+        F.transform(F.filter("_rows", lambda r: r["_stale"]), lambda r: r["_key"]).alias("_stale"))
+
+    def result(rule: str, passed: Column, ok: str, bad: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), passed.alias("passed"), F.when(passed, F.lit(ok)).otherwise(bad).alias("message"))
+
+    def over_page(rule: str, ids: str, ok: str, prefix: str) -> Column:
+        first = F.array_join(F.slice(ids, 1, MESSAGE_ID_CAP), ", ")
+        return result(rule, F.size(ids) == 0, ok, F.concat(F.lit(prefix), first))
+
+    records = F.transform("_rows", lambda r: result("schema", r["_schema_msg"].isNull(), MSG_SCHEMA_OK, r["_schema_msg"]))
+    whole = F.array(
+        over_page("required_fields", "_missing", MSG_REQUIRED_OK, MSG_REQUIRED_BAD),
+        over_page("uniqueness", "_repeated", MSG_UNIQUE_OK, MSG_UNIQUE_BAD),
+        over_page("freshness", "_stale", MSG_FRESH_OK, stale_message_prefix(max_age)))
+    return pages.select("pipeline_name", "page_no", F.concat(records, whole).alias("results"))
+
+
 def quality_suite(feed: DataFrame, now: datetime = DEFAULT_NOW, max_age: timedelta = DEFAULT_MAX_AGE) -> DataFrame:
     """The full suite per page: a schema result per record, then the three batch rules.
 
     Record rows take ordinals 1..n in ``pos`` order; the batch rows follow
     as required_fields, uniqueness and freshness.
     """
-    page = ["pipeline_name", "page_no"]
-    checked = with_record_checks(feed, now, max_age)
-    w = Window.partitionBy(*page).orderBy("pos")
-    records = checked.select(
-        *page, F.row_number().over(w).cast("long").alias("ordinal"), F.lit("schema").alias("rule"),
-        F.col("_schema_msg").isNull().alias("passed"),
-        F.coalesce(F.col("_schema_msg"), F.lit(MSG_SCHEMA_OK)).alias("message"),
-    )
-    sizes = checked.groupBy(*page).agg(F.count(F.lit(1)).alias("_n"))
-    required = _batch_rule(checked, page, "_missing", "required_fields", MSG_REQUIRED_OK, MSG_REQUIRED_BAD, "_c")
-    unique = rule_uniqueness(feed, tuple(page)).withColumnRenamed("n_repeated", "_c")
-    fresh = _batch_rule(checked, page, "_stale", "freshness", MSG_FRESH_OK, stale_message_prefix(max_age), "_c")
-    batch = None
-    for offset, part in ((1, required), (2, unique), (3, fresh)):
-        rows = part.join(sizes, page).select(
-            *page, (F.col("_n") + offset).cast("long").alias("ordinal"), "rule", "passed", "message"
-        )
-        batch = rows if batch is None else batch.unionByName(rows)
-    return records.unionByName(batch)
+    rows = page_results(feed, now, max_age).select("pipeline_name", "page_no", F.posexplode("results").alias("_at", "_r"))
+    return rows.select("pipeline_name", "page_no", (F.col("_at") + 1).cast("long").alias("ordinal"), "_r.rule", "_r.passed", "_r.message")

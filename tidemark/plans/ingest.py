@@ -17,11 +17,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.operators.routing import route
-from tidemark.operators.rules import DEFAULT_MAX_AGE, DEFAULT_NOW, quality_suite
+from tidemark.operators.rules import DEFAULT_MAX_AGE, DEFAULT_NOW, page_results
 from tidemark.plans.flagship import first_accepted_per_id, routed_quarantine_rows
 from tidemark.functions import id_key
 from tidemark.sources.feed import page_range, pages_in_range
-from tidemark.session import checkpoint_root
+from tidemark.session import new_work_folder
 from tidemark.sources.warehouse import Warehouse
 
 SUMMARY_COLUMNS = ["pipeline_name", "pages_read", "records_ingested", "duplicates_skipped",
@@ -56,23 +56,6 @@ def effective_processed(processed: DataFrame, resets: DataFrame | None) -> DataF
     return processed.join(marks, "pipeline_name", "left").where(seq >= F.coalesce(F.col("_reset"), F.lit(0))).drop("_reset")
 
 
-def plan_routing(
-    state: State,
-    now: datetime = DEFAULT_NOW,
-    max_age: timedelta = DEFAULT_MAX_AGE,
-    max_pages: int | None = None,
-    validate: bool = True,
-    trusted_ids: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """(page ranges per pipeline, routed rows on those pages)."""
-    ranges = page_range(state.pages, state.checkpoints, state.feed, max_pages)
-    rows = pages_in_range(state.feed, ranges)
-    processed = effective_processed(state.processed, state.resets)
-    routed = route(rows, processed, now, max_age, validate=validate, keep=("payload", "occurred_at"),
-                   trusted_ids=trusted_ids)
-    return ranges, routed
-
-
 def new_bronze_rows(accepted: DataFrame, bronze: DataFrame, ingested_at: datetime) -> DataFrame:
     """Accepted IDs not yet in bronze, one row each (least pipeline, page, pos wins), with the winning pipeline."""
     best = accepted.groupBy("event_id").agg(
@@ -101,9 +84,20 @@ def run_summary(ranges: DataFrame, routed: DataFrame, inserted: DataFrame) -> Da
 
 
 def ingestion_summary(state: State, now: datetime = DEFAULT_NOW, max_pages: int | None = None) -> DataFrame:
-    """The run rows an ingestion would report, computed without writing anything."""
-    ranges, routed = plan_routing(state, now, max_pages=max_pages)
-    inserted = new_bronze_rows(routed.where(F.col("outcome") == "accepted"), state.bronze, now)
+    """The run rows an ingestion would report; only the page ranges and the routing are kept for the time being."""
+    spark = state.pages.sparkSession
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = new_work_folder(spark, name)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    ranges = kept(page_range(state.pages, state.checkpoints, state.feed, max_pages), "page-ranges")
+    processed = effective_processed(state.processed, state.resets)
+    routed = kept(route(pages_in_range(state.feed, ranges), processed, now).select("pipeline_name", "event_id", "outcome"), "routed")
+    # Who inserts an ID is known without its row: the least pipeline that accepts it.
+    accepted = routed.where(F.col("outcome") == "accepted").groupBy("event_id").agg(F.min("pipeline_name").alias("winner_pipeline"))
+    inserted = accepted.join(state.bronze.select("event_id").distinct(), "event_id", "left_anti")
     return run_summary(ranges, routed, inserted).select(*SUMMARY_COLUMNS)
 
 
@@ -215,20 +209,13 @@ def strict_gate(state: State, now: datetime = DEFAULT_NOW, max_age: timedelta =
     """Per pipeline: whether its pages pass the suite, the first failing page and the run's error text."""
     ranges = page_range(state.pages, state.checkpoints, state.feed, None)
     rows = strict_candidates(ranges, state.feed, effective_processed(state.processed, state.resets))
-    # The suite reads the candidates five times; a checkpoint in the shared
-    # checkpoint folder computes them once and cuts the lineage.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.drop("_key").checkpoint(eager=True)
-    suite = quality_suite(rows, now, max_age)
-    failed = suite.where(~F.col("passed"))
-    first_bad = failed.groupBy("pipeline_name").agg(F.min("page_no").alias("failed_page_no"))
-    on_page = failed.join(first_bad, "pipeline_name").where(F.col("page_no") == F.col("failed_page_no"))
-    text = on_page.groupBy("pipeline_name").agg(F.array_sort(F.collect_list(F.struct(
-        "ordinal", F.concat_ws(": ", "rule", "message").alias("t")))).alias("_items"))
-    text = text.select("pipeline_name", F.array_join(F.transform("_items", lambda s: s["t"]), "; ").alias("error_message"))
-    names = ranges.select("pipeline_name")
-    out = names.join(first_bad, "pipeline_name", "left").join(text, "pipeline_name", "left")
-    return out.select("pipeline_name", F.col("failed_page_no").isNull().alias("passed"), "failed_page_no", "error_message")
+    failed = page_results(rows, now, max_age).withColumn("_failed", F.filter("results", lambda r: ~r["passed"]))
+    text = F.array_join(F.transform("_failed", lambda r: F.concat_ws(": ", r["rule"], r["message"])), "; ")
+    first_bad = failed.where(F.size("_failed") > 0).groupBy("pipeline_name").agg(
+        F.min(F.struct("page_no", text.alias("text"))).alias("_first"))
+    out = ranges.select("pipeline_name").join(first_bad, "pipeline_name", "left")
+    return out.select("pipeline_name", F.col("_first").isNull().alias("passed"), F.col("_first.page_no").alias("failed_page_no"),
+                      F.col("_first.text").alias("error_message"))
 
 
 def strict_ingest(wh: Warehouse, run_id: str, now: datetime = DEFAULT_NOW) -> DataFrame:

@@ -60,7 +60,8 @@ class ProcessedIds:
         self.wh.touch(f"{folder}/{_DONE}")
 
     def read(self) -> DataFrame:
-        return self.wh.spark.table(self._table(self._folder()))
+        """The stored rows; ``_key`` is the ID as it is matched, which keeps joins on the buckets."""
+        return self.wh.spark.table(self._table(self._folder())).withColumn("_key", F.col("event_id"))
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self._folder())
