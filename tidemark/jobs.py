@@ -403,6 +403,11 @@ def quarantine_jsonl_sink(spark, folder):
     return lines
 
 
+def file_quarantine_run(spark, folder, run_id: str = "run-1", now: datetime = DEFAULT_NOW):
+    """An ingestion run that writes its rejects to files, and the report read back from them."""
+    return ingest.file_quarantine_run(_warehouse(spark, folder, "file-mode"), run_id, now)
+
+
 def medallion_refresh(spark, folder):
     """The refresh's twelve-row test report; gold is published only when every test passes."""
     return refresh.medallion_refresh(_warehouse(spark, folder, "refresh")).report

@@ -22,6 +22,7 @@ from tidemark.plans.flagship import first_accepted_per_id, routed_quarantine_row
 from tidemark.functions import id_key
 from tidemark.sources.feed import page_range, pages_in_range
 from tidemark.session import new_work_folder
+from tidemark.sources.quarantine_files import append_run_lines, quarantine_file_summary, quarantine_lines, read_run_lines
 from tidemark.sources.warehouse import Warehouse
 
 SUMMARY_COLUMNS = ["pipeline_name", "pages_read", "records_ingested", "duplicates_skipped",
@@ -194,6 +195,29 @@ def incremental_ingest(
     return staged["summary"].select(*SUMMARY_COLUMNS)
 
 
+def file_quarantine_run(wh: Warehouse, run_id: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """A run in file mode: rejects go to quarantine files, nothing lands; returns the report on all files.
+
+    Cursors and processed IDs are saved after the rejects, so a stopped run is repeated whole and writes its lines once.
+    """
+    wh.processed.create(wh.read("processed_event_ids"))
+    state = State.of(wh)
+
+    def routed(done):
+        return route(pages_in_range(state.feed, done["ranges"]), effective_processed(state.processed, state.resets), now,
+                     keep=("payload", "occurred_at"))
+
+    staged = wh.staged(run_id, [
+        ("ranges", lambda done: page_range(state.pages, state.checkpoints, state.feed)),
+        ("routed", routed),
+        ("bronze", lambda done: new_bronze_rows(done["routed"].limit(0), state.bronze, now)),
+        ("summary", lambda done: run_summary(done["ranges"], done["routed"], done["bronze"])),
+    ])
+    append_run_lines(wh, quarantine_lines(staged["routed"].where(F.col("outcome") == "quarantined"), run_id), run_id)
+    commit_run(wh, run_id, staged, now, quarantine=False)
+    return quarantine_file_summary(read_run_lines(wh))
+
+
 # Strict mode -----------------------------------------------------------------
 
 def strict_candidates(ranges: DataFrame, feed: DataFrame, processed: DataFrame) -> DataFrame:
