@@ -66,6 +66,26 @@ def value_json_type(v: Column) -> Column:
     )
 
 
+def payload_fields(p: Column) -> Column:
+    """The top-level keys of a JSON object with the types of their values, as ``array<struct<field, json_type>>``.
+
+    A key that repeats counts once, with its last value.  Any other payload gives one entry with a NULL field:
+    its own type, or ``invalid`` when it is NULL or no single JSON value.
+    """
+    parts = _elements(p, "variant")
+    last = F.get(parts, 1).try_cast("map<string,string>")
+    whole = (F.size(parts) == 2) & F.map_contains_key(last, F.lit(_END))
+    value = F.get(parts, 0)
+    entry = lambda field, kind: F.struct(field.cast("string").alias("field"), kind.alias("json_type"))
+    keys = F.transform(F.map_entries(value.try_cast("map<string,variant>")), lambda e: entry(e["key"], value_json_type(e["value"])))
+    kind = value_json_type(value)
+    return (
+        F.when(F.coalesce(~whole, F.lit(True)), F.array(entry(F.lit(None), F.lit("invalid"))))
+        .when(kind == "object", keys)
+        .otherwise(F.array(entry(F.lit(None), kind)))
+    )
+
+
 def value_decimal(p: Column, v: Column) -> Column:
     """The value ``v`` of payload ``p`` as DECIMAL(28,9), rounding half up; NULL when it is not a number.
 

@@ -12,9 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import alerts, checks, metrics, models, routing, rules
+from tidemark.operators import alerts, checks, metrics, models, routing, rules, source_changes
 from tidemark.operators.rules import DEFAULT_NOW
-from tidemark.plans import ingest, refresh, replay
+from tidemark.plans import ingest, recovery, refresh, replay, upkeep
 from tidemark.plans.flagship import feed_to_daily_metrics as _feed_to_daily_metrics
 from tidemark.plans.flagship import routed_quarantine_rows
 from tidemark.plans.ingest import effective_processed, new_bronze_rows
@@ -116,6 +116,19 @@ def bronze_ordered_scan(spark, folder):
     return _bronze_ordered_scan(_tables(spark, folder).raw_events)
 
 
+def payload_schema_drift(spark, folder):
+    t = _tables(spark, folder)
+    return source_changes.payload_schema_drift(t.feed_events, t.raw_events)
+
+
+def outdated_event_values(spark, folder):
+    """Corrections that landing ignores, for stored events and those that the feed would add."""
+    t = _tables(spark, folder)
+    routed = routing.route(t.feed_events, t.processed_event_ids, keep=("payload",))
+    fresh = new_bronze_rows(routed.where("outcome = 'accepted'"), t.raw_events, DEFAULT_NOW).drop("winner_pipeline")
+    return source_changes.outdated_event_values(t.raw_events.unionByName(fresh), t.feed_events, t.feed_pages)
+
+
 # Silver and gold -------------------------------------------------------------
 
 def payload_key_filter(spark, folder):
@@ -421,6 +434,28 @@ def quarantine_replay(spark, folder):
     return replay.quarantine_replay(_warehouse(spark, folder, "replay"), "replay")
 
 
+def refresh_recovery(spark, folder):
+    """Gold, published after bronze was repaired where the refresh would have stopped."""
+    return recovery.refresh_recovery(_warehouse(spark, folder, "refresh-recovery"), "recovery")
+
+
+def skipped_page_recovery(spark, folder):
+    return recovery.skipped_page_recovery(_warehouse(spark, folder, "skipped-pages"), "skipped-pages")
+
+
+def quarantine_file_import(spark, folder):
+    wh = _warehouse(spark, folder, "file-import")
+    return upkeep.quarantine_file_import(wh, wh.read("quarantine_log"), "file-import")
+
+
+def quarantine_rule_replay(spark, folder):
+    return upkeep.quarantine_rule_replay(_warehouse(spark, folder, "rule-replay"), "rule-replay")
+
+
+def processed_ids_retention(spark, folder):
+    return upkeep.processed_ids_retention(_warehouse(spark, folder, "id-retention"), "retention")
+
+
 # Streaming ---------------------------------------------------------------------
 
 def stream_dedup(spark, folder):

@@ -165,6 +165,16 @@ STREAM_ACCEPTED = T.StructType([
     T.StructField("is_new", T.BooleanType()),
 ])
 
+# Bronze rows that a repair took out, with how many copies each had.
+REMOVED_COPIES = T.StructType([*BRONZE.fields, T.StructField("copies", T.LongType())])
+
+# Lines of quarantine files that hold no record.
+DAMAGED_LINES = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 # Tables of the engine's warehouse and their schemas.
 TABLES = {
     "feed_events": FEED,
@@ -182,4 +192,7 @@ TABLES = {
     "gold_daily_event_metrics": GOLD,
     "gold_day_parts": GOLD_PARTS,
     "stream_accepted_ids": STREAM_ACCEPTED,
+    "raw_event_copies": REMOVED_COPIES,
+    "quarantine_damaged_lines": DAMAGED_LINES,
+    "processed_id_archive": PROCESSED_IDS,
 }

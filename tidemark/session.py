@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that make results independent of the caller's session:
-# event days are UTC days, and adaptive execution splits skewed joins.
+# event days are UTC days, adaptive execution splits skewed joins, and the
+# last value of a repeated JSON key counts at every depth.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -1,6 +1,6 @@
 """The IDs that every pipeline has handled: a set that only grows, stored so that runs join it without moving it.
 
-The table is bucketed by pipeline and ID.  A run shuffles its own IDs into
+Only retention replaces it, by a new store beside the old one.  The table is bucketed by pipeline and ID.  A run shuffles its own IDs into
 the same buckets and meets the stored ones where they lie.  The first use
 brings in the rows of the plain table that the warehouse starts from.
 """
@@ -27,9 +27,13 @@ class ProcessedIds:
         self.wh, self.name, self.schema = wh, name, schema
 
     def _folder(self) -> str | None:
-        """The complete store, if there is one; an import that was stopped leaves a folder without its mark."""
+        """The newest complete store, if there is one; a write that was stopped leaves a folder without its mark."""
         root = self.wh.location(f"{self.name}_by_id")
-        return next((f"{root}/{d}" for d in self.wh.list_dirs(root) if self.wh.exists(f"{root}/{d}/{_DONE}")), None)
+        return next((f"{root}/{d}" for d in reversed(self._stores()) if self.wh.exists(f"{root}/{d}/{_DONE}")), None)
+
+    def _stores(self) -> list[str]:
+        """All stores, oldest first: ``buckets-<how many>-<version>-<writer>``."""
+        return sorted(self.wh.list_dirs(self.wh.location(f"{self.name}_by_id")), key=lambda d: int(d.split("-")[2]))
 
     def exists(self) -> bool:
         return self._folder() is not None
@@ -52,10 +56,17 @@ class ProcessedIds:
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` unless the store exists; it gets as many buckets as the session has shuffle partitions."""
-        if self.exists():
+        if not self.exists():
+            self.replace(rows, uuid.uuid4().hex[:12])
+
+    def replace(self, rows: DataFrame, writer: str) -> None:
+        """Make ``rows`` the whole set; a ``writer`` that repeats its replacement changes nothing."""
+        root, stores = self.wh.location(f"{self.name}_by_id"), self._stores()
+        if any(d.split("-", 3)[3] == writer and self.wh.exists(f"{root}/{d}/{_DONE}") for d in stores):
             return
+        version = max((int(d.split("-")[2]) for d in stores), default=0) + 1
         buckets = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions"))
-        folder = f"{self.wh.location(f'{self.name}_by_id')}/buckets-{buckets:05d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{root}/buckets-{buckets:05d}-{version:06d}-{writer}"
         self._write(rows, folder)
         self.wh.touch(f"{folder}/{_DONE}")
 

@@ -6,7 +6,10 @@ appends skip keys already present, so a retried write adds nothing twice.
 Extra columns of appended rows (such as the ``run_seq`` of processed IDs)
 read as NULL on base rows.
 
-A table that is replaced in full, such as gold, is a row of numbered versions.
+A repair may replace such a table: its rows then are those of the newest
+complete replacement plus what was appended after it.  The earlier files stay.
+
+A table that is rebuilt each time, such as gold, is a row of numbered versions.
 Batch and streaming writers publish into the same row, and readers take the
 newest complete version.
 """
@@ -74,12 +77,15 @@ class Warehouse:
             return self.processed.read()
         schema = table_schema(name)
         parts = []
-        if self.base and self.exists(f"{self.base}/{name}.parquet"):
+        whole = self._whole(name)
+        if whole:
+            parts.append(self.spark.read.schema(schema).parquet(f"{self.location(name)}_whole/{whole}"))
+        elif self.base and self.exists(f"{self.base}/{name}.parquet"):
             # The declared schema saves a footer-reading job; columns the
             # files lack read as NULL.
             parts.append(self.spark.read.schema(schema).parquet(f"{self.base}/{name}.parquet"))
-        if self.exists(self.location(name)):
-            parts.append(self.spark.read.schema(schema).parquet(self.location(name)))
+        if self.exists(self._tail(name)):
+            parts.append(self.spark.read.schema(schema).parquet(self._tail(name)))
         batches = self._committed_batches(name, exclude_batch)
         if batches:
             parts.append(self.spark.read.schema(schema).parquet(*batches))
@@ -105,7 +111,30 @@ class Warehouse:
         if name == self.processed.name and self.processed.exists():
             self.processed.append(out)
             return
-        out.write.mode("append").parquet(self.location(name))
+        out.write.mode("append").parquet(self._tail(name))
+
+    def _whole(self, name: str) -> str | None:
+        """The newest complete replacement of a table."""
+        root = f"{self.location(name)}_whole"
+        return next((v for v in reversed(self.list_dirs(root)) if self.exists(f"{root}/{v}/_SUCCESS")), None)
+
+    def _tail(self, name: str) -> str:
+        """Where appended rows go: a folder of its own after each replacement."""
+        whole = self._whole(name)
+        return f"{self.location(name)}_since/{whole}" if whole else self.location(name)
+
+    def replace(self, name: str, rows: DataFrame, writer: str) -> None:
+        """Make ``rows`` the whole table; a ``writer`` that repeats its replacement changes nothing.
+
+        No other job may append to the table meanwhile.
+        """
+        root = f"{self.location(name)}_whole"
+        versions = self.list_dirs(root)
+        if any(v.endswith(f"-{writer}") and self.exists(f"{root}/{v}/_SUCCESS") for v in versions):
+            return
+        number = max((int(v[1:].split("-")[0]) for v in versions), default=0) + 1
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema(name)]
+        rows.select(*columns).write.parquet(f"{root}/v{number:010d}-{writer}")
 
     def append_batch(self, name: str, rows: DataFrame, batch_key: str) -> None:
         """Append a batch of rows exactly once per ``batch_key``, for tables without a row key.
@@ -114,10 +143,12 @@ class Warehouse:
         marks it complete, readers take the first complete attempt, and a
         replayed batch that already has one writes nothing.
         """
-        bdir = f"{self.location(name)}/_batches/{batch_key}"
-        for attempt in self.list_dirs(bdir):
-            if self.exists(f"{bdir}/{attempt}/_SUCCESS"):
-                return
+        bdir = f"{self._tail(name)}/_batches/{batch_key}"
+        # A batch that a replacement has taken in counts as well.
+        for root in {self.location(name), *(f"{self.location(name)}_since/{v}" for v in self.list_dirs(f"{self.location(name)}_since"))}:
+            for attempt in self.list_dirs(f"{root}/_batches/{batch_key}"):
+                if self.exists(f"{root}/_batches/{batch_key}/{attempt}/_SUCCESS"):
+                    return
         schema = table_schema(name)
         out = rows.select(*[
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -125,7 +156,7 @@ class Warehouse:
         out.write.parquet(f"{bdir}/attempt-{uuid.uuid4().hex[:12]}")
 
     def _committed_batches(self, name: str, exclude: str | None = None) -> list[str]:
-        bdir = f"{self.location(name)}/_batches"
+        bdir = f"{self._tail(name)}/_batches"
         paths = []
         for key in self.list_dirs(bdir):
             if key == exclude:
