@@ -9,7 +9,8 @@ import pytest
 
 from tests.test_replay_backfill import base_folder, qrow
 from tidemark import schemas
-from tidemark.operators.models import silver_events
+from tidemark.operators.models import gold_restatements, silver_events
+from tidemark.operators.rules import MSG_NOT_A_NUMBER, MSG_NULL_VALUE
 from tidemark.operators.source_changes import outdated_event_values, payload_schema_drift
 from tidemark.plans import recovery, upkeep
 from tidemark.session import prepare
@@ -66,7 +67,7 @@ def test_recovery_publishes_gold_and_loses_no_event(warehouse):
     assert sorted((r.event_id, r.payload, r.copies) for r in wh.read("raw_event_copies").collect()) == [
         ("a", '{"value":5}', 2), ("b", '{"value":1}', 1)]
     assert {r.event_id: r.failure_message for r in wh.read("quarantine_events").collect()} == {
-        "text": recovery.MSG_NOT_A_NUMBER, "null": recovery.MSG_NULL_VALUE}
+        "text": MSG_NOT_A_NUMBER, "null": MSG_NULL_VALUE}
     for run_id in ("r1", "r2"):  # repeated, and repaired again
         recovery.repair_layers(wh, run_id, NOW)
         assert sorted(r.event_id for r in wh.read("raw_events").collect()) == ids
@@ -135,3 +136,29 @@ def test_retention_splits_the_set_and_reports_what_returns(warehouse):
     assert pairs("processed_id_archive") == [("p", "gone")]
     upkeep.processed_ids_retention(wh, "k1", NOW)  # repeated after a stop
     assert len(pairs("processed_event_ids")) == 3 and len(pairs("processed_id_archive")) == 1
+
+
+def test_gold_is_restated_when_rows_land_late_or_are_quarantined(spark):
+    prepare(spark)
+    day = lambda n: datetime(2026, 7, n, 12, 0)
+    bronze = [("a", day(1), '{"value":1}', day(1)), ("b", day(1), '{"value":2}', day(3)), ("c", day(1), '{"value":4}', day(2)),
+              ("never", day(1), '{"value":"abc"}', day(4)), ("null", day(2), '{"value":null}', day(2)), ("key", day(1), "{}", day(1))]
+    quarantine = [qrow(i, "p", "r")[:7] + (day(n), TEXT, 0, 0) for i, n in (("c", 3), ("c", 9), ("never", 4), ("a", 5), ("b", 5))]
+    found = gold_restatements(spark.createDataFrame(bronze, schemas.BRONZE), spark.createDataFrame(quarantine, schemas.QUARANTINE))
+    on = lambda n: date(2026, 7, n)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        (on(1), on(1), 1, Decimal(1), 1, Decimal(1)), (on(1), on(2), 2, Decimal(5), 1, Decimal(4)),
+        (on(1), on(3), 2, Decimal(3), 0, Decimal(-2)), (on(1), on(5), 0, None, -2, Decimal(-3)), (on(2), on(2), 1, None, 1, Decimal(0))]
+
+
+def test_backfill_of_days_lands_what_is_missing_and_leaves_cursors(warehouse):
+    on = lambda n: f"2026-07-{n:02}T10:00:00Z"
+    feed = [("p", 0, 0, "have", on(10), '{"value":9}'), ("p", 0, 1, "new", on(10), '{"value":2}'), ("q", 0, 0, "new", on(10), '{"value":3}'),
+            ("p", 0, 2, "text", on(11), '{"value":"abc"}'), ("p", 0, 3, "text", on(11), '{"value":"abc"}'), ("p", 0, 4, "out", on(12), '{"value":1}')]
+    wh = warehouse(feed_events=feed, raw_events=[("have", T, '{"value":1}', T)], quarantine_events=[], processed_event_ids=[("p", "new", T)],
+                   pipeline_checkpoints=[("p", "c", T, 3)])
+    run = lambda name: sorted(map(tuple, recovery.dated_backfill(wh, date(2026, 7, 10), date(2026, 7, 11), name, NOW).collect()))
+    assert run("d1") == [(date(2026, 7, 10), 1, 0, 1, 2, Decimal(1), Decimal(3)), (date(2026, 7, 11), 0, 1, 0, 0, None, None)]
+    assert [r[1] for r in run("d2")] == [0, 0]
+    assert wh.read("pipeline_checkpoints").count() == 1
+    assert {(r.pipeline_name, r.event_id) for r in wh.read("processed_event_ids").collect()} == {("p", "new"), ("q", "new"), ("p", "text")}

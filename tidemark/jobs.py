@@ -8,7 +8,7 @@ folder, layered over the inputs, and return their result as a DataFrame.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -150,6 +150,11 @@ def daily_event_metrics(spark, folder):
     return refresh.publish_daily_metrics(_warehouse(spark, folder, "gold"))
 
 
+def gold_restatements(spark, folder):
+    t = _tables(spark, folder)
+    return models.gold_restatements(t.raw_events, t.quarantine_events)
+
+
 def silver_exclusion_audit(spark, folder):
     t = _tables(spark, folder)
     return models.silver_exclusion_audit(t.raw_events, t.quarantine_events)
@@ -443,6 +448,10 @@ def skipped_page_recovery(spark, folder):
     return recovery.skipped_page_recovery(_warehouse(spark, folder, "skipped-pages"), "skipped-pages")
 
 
+def dated_backfill(spark, folder, from_day: date = date(2026, 6, 16), to_day: date = date(2026, 7, 15)):
+    return recovery.dated_backfill(_warehouse(spark, folder, "dated-backfill"), from_day, to_day, "dated-backfill")
+
+
 def quarantine_file_import(spark, folder):
     wh = _warehouse(spark, folder, "file-import")
     return upkeep.quarantine_file_import(wh, wh.read("quarantine_log"), "file-import")

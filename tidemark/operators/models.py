@@ -9,12 +9,13 @@ not a number fails the job.  Gold is the daily count, sum and mean of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions import (
     payload_has_key,
     payload_keys,
     payload_value,
+    utc_date,
     utc_day_start,
     value_decimal,
     value_is_number,
@@ -72,6 +73,38 @@ def daily_event_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_restatements(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """How each day of the gold series changed, had gold been rebuilt at the end of every UTC day.
+
+    A bronze row counts from the day it landed until the day its ID was first quarantined.  Each row gives at
+    most these two changes; running totals over the changes of an event day are its published values.
+    """
+    hidden = quarantine.groupBy("event_id").agg(F.min(utc_date(F.col("quarantined_at"))).alias("_until"))
+    payload, value = F.col("payload"), F.col("_v")
+    typed = bronze.withColumn("_v", payload_value(payload)).where(value.isNotNull()).select(
+        "event_id", utc_date(F.col("occurred_at")).alias("event_date"), utc_date(F.col("ingested_at")).alias("_from"),
+        value_decimal(payload, value).alias("event_value"), value_is_number(payload, value).alias("_is_number"))
+    shown = F.col("_until").isNull() | (F.col("_until") > F.col("_from"))
+    guard = F.when(shown & ~F.col("_is_number"),
+                   F.raise_error(F.concat(F.lit(SILVER_CAST_ERROR), F.col("event_id")))).otherwise(F.lit(True))
+    change = lambda day, sign: F.struct(F.col(day).alias("refresh_day"), F.lit(sign).alias("sign"))
+    changes = typed.join(hidden, "event_id", "left").where(shown).where(guard).select(
+        "event_date", "event_value",
+        F.inline(F.array_compact(F.array(change("_from", 1), F.when(F.col("_until").isNotNull(), change("_until", -1))))))
+    by_day = changes.groupBy("event_date", "refresh_day").agg(
+        F.sum("sign").alias("count_change"), F.sum(F.when(F.col("event_value").isNotNull(), F.col("sign"))).alias("_values"),
+        F.sum(F.when(F.col("sign") > 0, F.col("event_value")).otherwise(-F.col("event_value"))).alias("_amount"))
+    days = Window.partitionBy("event_date").orderBy("refresh_day")
+    so_far = by_day.select(
+        "event_date", "refresh_day", "count_change", F.sum("count_change").over(days).alias("event_count"),
+        F.when(F.sum("_values").over(days) > 0, F.sum("_amount").over(days)).cast("decimal(38,9)").alias("total_value"))
+    so_far = so_far.withColumn("_before", F.lag("total_value").over(days))
+    zero = F.lit(0).cast("decimal(38,9)")
+    total_change = (F.coalesce("total_value", zero) - F.coalesce("_before", zero)).cast("decimal(38,9)")
+    return so_far.where((F.col("count_change") != 0) | ~F.col("total_value").eqNullSafe(F.col("_before"))).select(
+        "event_date", "refresh_day", "event_count", "total_value", "count_change", total_change.alias("total_change"))
+
+
 def silver_exclusion_audit(bronze: DataFrame, quarantine: DataFrame, releases: DataFrame | None = None) -> DataFrame:
     """Each bronze row silver drops, with the reason and the quarantine's rules and pipelines."""
     q = quarantine

@@ -21,11 +21,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidemark.functions import id_key, utc_date
+from tidemark.functions import id_key, payload_value, utc_date, value_is_number
 from tidemark.operators.rules import (
     DEFAULT_MAX_AGE,
     DEFAULT_NOW,
+    MSG_NOT_A_NUMBER,
     MSG_PAGE_REPEAT,
+    UNUSABLE_VALUE,
     with_first_failure,
     with_record_checks,
 )
@@ -49,15 +51,23 @@ def route(
     validate: bool = True,
     keep: Sequence[str] = (),
     trusted_ids: DataFrame | None = None,
+    check_values: bool = False,
 ) -> DataFrame:
     """Route feed rows; returns ROUTE_COLUMNS plus ``_key``, ``_ts`` and the ``keep`` columns.
 
-    Rows whose ID is in ``trusted_ids`` (column ``event_id``) skip validation.
+    Rows whose ID is in ``trusted_ids`` (column ``event_id``) skip validation.  With ``check_values`` a value
+    that silver could not type rejects a row as well.
     """
     checked = with_first_failure(with_record_checks(feed, now, max_age), max_age)
     if not validate:
         checked = checked.withColumn("first_rule", F.lit(None).cast("string")).withColumn(
             "first_message", F.lit(None).cast("string"))
+    if check_values:
+        value = payload_value(F.col("payload"))
+        bad = F.col("first_rule").isNull() & value.isNotNull() & ~value_is_number(F.col("payload"), value)
+        checked = checked.withColumn("_bad", bad).withColumn(
+            "first_message", F.when(F.col("_bad"), F.lit(MSG_NOT_A_NUMBER)).otherwise(F.col("first_message"))).withColumn(
+            "first_rule", F.when(F.col("_bad"), F.lit(UNUSABLE_VALUE)).otherwise(F.col("first_rule")))
     if trusted_ids is not None:
         trusted = trusted_ids.select("event_id").distinct().withColumn("_trusted", F.lit(True))
         checked = checked.join(trusted, "event_id", "left")

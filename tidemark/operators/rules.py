@@ -41,6 +41,11 @@ MSG_UNIQUE_BAD = "duplicate event_id values: "
 MSG_FRESH_OK = "events are within freshness window"
 MSG_PAGE_REPEAT = "duplicate event_id in page: "
 
+# A value that silver can't type is no record failure, but jobs that must end in a clean silver reject it.
+UNUSABLE_VALUE = "silver_value"
+MSG_NOT_A_NUMBER = "value is not a number"
+MSG_NULL_VALUE = "value is null"
+
 
 def stale_message_prefix(max_age: timedelta) -> str:
     return f"stale events beyond {max_age.days} days: "

@@ -2,31 +2,28 @@
 
 * ``refresh_recovery`` ingests, repairs what would stop the refresh, and publishes gold.
 * ``skipped_page_recovery`` ingests stored pages that no saved cursor reaches any more.
+* ``dated_backfill`` lands the missing events of a range of days, whatever cursors and processed IDs say.
 
-Both stage their decisions under the run's ID first, so a job that was stopped
+All stage their decisions under the run's ID first, so a job that was stopped
 can be repeated.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.functions import iso_z_text, payload_value, value_decimal
-from tidemark.operators.models import BRONZE_COLUMNS, hidden_ids
+from tidemark.functions import id_key, iso_z_text, parse_iso_utc, payload_value, utc_date, value_decimal
+from tidemark.operators.models import BRONZE_COLUMNS, daily_event_metrics, hidden_ids
 from tidemark.operators.routing import route
-from tidemark.operators.rules import DEFAULT_NOW
+from tidemark.operators.rules import DEFAULT_NOW, MSG_NOT_A_NUMBER, MSG_NULL_VALUE, UNUSABLE_VALUE
 from tidemark.plans.flagship import routed_quarantine_rows
 from tidemark.plans.ingest import State, effective_processed, incremental_ingest, new_bronze_rows
-from tidemark.plans.refresh import current_gold, medallion_refresh
+from tidemark.plans.refresh import current_gold, medallion_refresh, publish_daily_metrics, silver_view
 from tidemark.sources.feed import page_range
 from tidemark.sources.warehouse import Warehouse
 
-UNUSABLE_VALUE = "silver_value"
-MSG_NULL_VALUE = "value is null"
-MSG_NOT_A_NUMBER = "value is not a number"
-
 
 # Refresh -----------------------------------------------------------------------
 
@@ -142,3 +139,45 @@ def skipped_page_recovery(wh: Warehouse, run_id: str, now: datetime = DEFAULT_NO
     counts = rows.groupBy("pipeline_name", "page_no").agg(*[F.count_if(F.col("outcome") == o).alias(n) for n, o in names.items()])
     return staged["pages"].join(counts, ["pipeline_name", "page_no"], "left").select(
         "pipeline_name", "page_no", "reason", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+# Days ------------------------------------------------------------------------------
+
+def dated_backfill(wh: Warehouse, from_day: date, to_day: date, run_id: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Land the feed's events of a range of days (both included) that bronze lacks, and rebuild gold.
+
+    One row per day with what landed or was rejected, and its gold before and after.  Cursors stay as they are.
+    """
+    wh.processed.create(wh.read("processed_event_ids"))
+    bronze = wh.read("raw_events")
+
+    def routed(_):
+        day = utc_date(parse_iso_utc(F.col("occurred_at")))
+        feed = wh.read("feed_events").where(day.between(F.lit(from_day), F.lit(to_day))).withColumn("_id", id_key(F.col("event_id")))
+        missing = feed.join(bronze.select(F.col("event_id").alias("_id")), "_id", "left_anti").drop("_id")
+        return route(missing, None, now, keep=("payload", "occurred_at"), check_values=True)
+
+    staged = wh.staged(run_id, [
+        ("before", lambda done: daily_event_metrics(silver_view(wh))),
+        ("routed", routed),
+        ("bronze", lambda done: new_bronze_rows(done["routed"].where("outcome = 'accepted'"), bronze, now)),
+    ])
+    rows, landed = staged["routed"], staged["bronze"]
+    rejects = routed_quarantine_rows(rows.where("outcome = 'quarantined'"), run_id, now)
+    wh.append("quarantine_events", rejects, key=["pipeline_name", "event_id", "run_id"])
+    wh.append("raw_events", landed.drop("winner_pipeline"), key=["event_id"])
+    # The IDs count from the pipeline's newest saved cursor on, so a later reset forgets them like any others.
+    seq = wh.read("pipeline_checkpoints").groupBy("pipeline_name").agg(F.max("run_seq").alias("run_seq"))
+    handled = rows.where("outcome <> 'duplicate'").select("pipeline_name", F.col("_key").alias("event_id")).distinct()
+    wh.append("processed_event_ids", handled.join(seq, "pipeline_name", "left").withColumn("processed_at", F.lit(now).cast("timestamp")),
+              key=["pipeline_name", "event_id"])
+    after = publish_daily_metrics(wh)
+
+    days = wh.spark.range(1).select(F.explode(F.sequence(F.lit(from_day), F.lit(to_day))).alias("event_date"))
+    per_day = lambda found, at, name: found.groupBy(utc_date(F.col(at)).alias("event_date")).agg(F.count(F.lit(1)).alias(name))
+    gold = lambda found, when: found.select(
+        utc_date(F.col("event_date")).alias("event_date"), F.col("event_count").alias(f"events_{when}"), F.col("total_value").alias(f"total_{when}"))
+    for part in (per_day(landed, "occurred_at", "landed"), per_day(rejects, "occurred_at", "quarantined"), gold(staged["before"], "before"), gold(after, "after")):
+        days = days.join(part, "event_date", "left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("landed", "quarantined", "events_before", "events_after")]
+    return days.select("event_date", *counts, "total_before", "total_after")

@@ -130,7 +130,7 @@ class Warehouse:
         """
         root = f"{self.location(name)}_whole"
         versions = self.list_dirs(root)
-        if any(v.endswith(f"-{writer}") and self.exists(f"{root}/{v}/_SUCCESS") for v in versions):
+        if any(v.split("-", 1)[1] == writer and self.exists(f"{root}/{v}/_SUCCESS") for v in versions):
             return
         number = max((int(v[1:].split("-")[0]) for v in versions), default=0) + 1
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema(name)]
