@@ -7,8 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.texts import lower_words, WORD, corpus, table
-from tidemark.llm import lattice, toxicity
+from tests.llm.texts import lower_words, WORD, corpus, table, words
+from tidemark.llm import lattice, source_mix, toxicity
 from tidemark.llm.line_frequency import line_frequency_rules
 from tidemark.llm.rule_ensemble import quality_scores
 from tidemark.llm.source_mix import mix, quotas, route
@@ -64,6 +64,23 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_mix_of_one_large_source_adds_up_over_many_slices(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), "large" if i % 20 else "small") for i in range(3000)]
+    monkeypatch.setattr(source_mix, "PICKED_AT_ONCE", 10)
+    found = {}
+    for at_once, most_sent in ((7, 10_000), (10**6, 0)):
+        monkeypatch.setattr(source_mix, "SUMMED_AT_ONCE", at_once)
+        monkeypatch.setattr(source_mix, "MOST_SENT", most_sent)
+        found[at_once] = sorted(mix(table(spark, rows)).collect())
+    assert found[7] == found[10**6]
+    sizes = {i: len(t.split()) for i, t, _ in rows}
+    assert all(r.size == sizes[r.doc_id] and r.taken in (0, r.size, 2 * r.size, 3 * r.size) for r in found[7])
+    for source in ("large", "small"):
+        own = [r for r in found[7] if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 60
+
+
 def labelled(spark, mark):
     """Made-up texts of which a third carries ``mark(rng)``; the label says which."""
     rng, rows, labels = random.Random(1), [], []

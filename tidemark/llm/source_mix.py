@@ -20,6 +20,8 @@ from tidemark.llm.work import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 PICKED_AT_ONCE = 500  # documents, on average, in the group where the last words of a pattern are picked
+SUMMED_AT_ONCE = 1000  # slices whose words one task adds up in order
+MOST_SENT = 10_000  # patterns whose plan goes to every executor; a longer plan is joined by shuffling
 REPEAT_COSTS = (0, 2, 5)  # of a pattern's first, second and third pass
 
 
@@ -94,6 +96,12 @@ def route(patterns: dict[tuple, int], targets: dict[str | None, float]) -> dict[
     return dict(taken)
 
 
+def _so_far(column: str, order: str, *keys: str) -> Column:
+    """Sum of ``column`` over the rows before this one."""
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     """One more copy of the documents that fit into what is left of a pattern's words, large ones first."""
     rows = rows.sort_values(["size", "order", "doc_id"], ascending=[False, True, True])
@@ -135,14 +143,17 @@ def mix(docs: DataFrame, sources: Column | None = None, weights: tuple[int, ...]
         plan.append((i, list(g.pattern), first, sizes.get(first, 0), targets.get(first, 0.0), copies, left, slices))
     columns = "id int, pattern array<string>, source string, source_size long, target double, copies long, left long, slices long"
     plan = docs.sparkSession.createDataFrame(plan, columns)
+    plan = F.broadcast(plan) if len(groups) <= MOST_SENT else plan
     sized = sized.join(plan, sized["pattern"].eqNullSafe(plan["pattern"])).drop("pattern").withColumn("slice", F.pmod("order", "slices"))
 
     # Hash slices of a pattern in order: those that fit into its last words get one more copy,
     # and the slice in which the words run out is filled document by document.
-    before = Window.partitionBy("id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = sized.groupBy("id", "slice").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
-    rest = F.col("left") - F.coalesce(F.sum("words").over(before), F.lit(0))
-    slices = stored(slices.withColumn("left", rest), "slices").where("left > 0")
+    # The words before a slice are summed over runs of slices first, so no task sees all slices of a pattern.
+    slices = stored(sized.groupBy("id", "slice").agg(F.sum("size").alias("words"), F.first("left").alias("left")), "slices")
+    slices = slices.withColumn("run", F.floor(F.col("slice") / SUMMED_AT_ONCE))
+    runs = slices.groupBy("id", "run").agg(F.sum("words").alias("in_run")).select("id", "run", _so_far("in_run", "run", "id").alias("earlier"))
+    rest = F.col("left") - F.col("earlier") - _so_far("words", "slice", "id", "run")
+    slices = slices.join(runs, ["id", "run"]).select("id", "slice", "words", rest.alias("left")).where("left > 0")
     picked = sized.drop("left").join(slices, ["id", "slice"], "left")
     result = ["doc_id", "source", "size", "source_size", "target", "copies"]
     filled = picked.where("words > left").select(*result, "id", "slice", "order", "left")
