@@ -1,9 +1,10 @@
 import hashlib
+import random
 
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.texts import WORD, corpus, table
+from tests.llm.texts import WORD, corpus, table, words
 from tidemark.llm.components import components
 from tidemark.llm.near_duplicates import near_duplicate_groups, shingle_sets, sketch
 from tidemark.llm.repeated_spans import without_repeats
@@ -45,8 +46,8 @@ def test_near_duplicates_equal_all_pairs_comparison(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_words_in_repeated_windows_are_cut(spark):
-    rows, window = corpus(), 50
+def cut_by_all_windows(rows, window):
+    """Words, removed words and the hash of what is left, from a dictionary of all windows."""
     first, expected = {}, {}
     for doc_id, text, _ in rows:
         w = WORD.findall(text or "")
@@ -56,6 +57,12 @@ def test_words_in_repeated_windows_are_cut(spark):
                 gone.update(range(i, i + window))
         kept = " ".join(x for i, x in enumerate(w) if i not in gone)
         expected[doc_id] = (len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest())
+    return expected
+
+
+def test_words_in_repeated_windows_are_cut(spark):
+    rows, window = corpus(), 50
+    expected = cut_by_all_windows(rows, window)
     found = without_repeats(table(spark, rows + [rows[3]]), window).collect()
     assert len(found) == len(rows) + 1
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == expected
@@ -66,6 +73,15 @@ def test_words_in_repeated_windows_are_cut(spark):
     assert without_repeats(table(spark, rows).limit(0)).count() == 0
 
 
+def test_one_phrase_in_every_text(spark):
+    rng = random.Random(6)
+    phrase = " ".join(words(rng, 14))
+    rows = [(i, " ".join([*words(rng, rng.randrange(9)), phrase, *words(rng, rng.randrange(9), 3)]), None) for i in range(1500)]
+    found = without_repeats(table(spark, rows), window=16).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == cut_by_all_windows(rows, 16)
+    assert 0 < sum(r.n_removed > 0 for r in found) < len(rows)
+
+
 def test_different_windows_with_half_a_hash_in_common_are_no_repeats(spark):
     texts = [f"one phrase that many different texts have in common {i}" for i in range(400_000)]
     words = Words(pa.array(texts))

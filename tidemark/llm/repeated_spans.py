@@ -122,7 +122,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     # Where a k-mer branches, compare windows between the first documents of its paths.  Their hashes are
     # taken from the texts again: full ones of all windows would need more room than the texts.
     branching = paths.groupBy("kmer").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("first").alias("b")).where("n > 1 and a < b")
-    opened = paths.join(branching.select("kmer"), "kmer").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("path").alias("opened"))
+    branching = stored(branching.select("kmer"), "branching")  # read from a table, a common phrase's paths can be split over tasks
+    opened = paths.join(branching, "kmer").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("path").alias("opened"))
     single = stored(
         texts.join(opened.hint("shuffle_hash"), "doc_id").mapInArrow(_windows(window), "doc_id long, kmer long, hash long, start int"), "windows"
     )
