@@ -75,7 +75,11 @@ def test_strict_mode_fails_the_pipeline_and_lands_nothing(spark):
     events = [("p", 0, 0, "good-1", "2026-07-01T10:00:00Z", v(1)), ("p", 0, 1, "bad-1", "2026-07-01T10:01:00Z", "{}"),
               ("q", 0, 0, "fine", "2026-07-01T10:00:00Z", v(5))]
     wh = make_warehouse(spark, events, [("p", 0, "", ""), ("q", 0, "", "")])
-    out = summary(ingest.strict_ingest(wh, "s1", NOW))
+    rows = ingest.strict_ingest(wh, "s1", NOW)
+    with pytest.raises(ingest.PipelinesFailed, match="^1 pipeline.*p: .*required_fields"):
+        ingest.raise_for_failed_pipelines(rows)
+    ingest.raise_for_failed_pipelines(rows.where("pipeline_name = 'q'"))
+    out = summary(rows)
     assert out["p"]["status"] == "failed" and "required_fields" in out["p"]["error_message"]
     assert out["p"]["records_ingested"] == 0
     assert out["q"]["status"] == "succeeded" and out["q"]["records_ingested"] == 1

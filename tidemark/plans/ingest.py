@@ -287,6 +287,21 @@ def strict_ingest(wh: Warehouse, run_id: str, now: datetime = DEFAULT_NOW) -> Da
         F.when(failed, F.col("current_cursor")).otherwise(F.col("final_cursor")).alias("final_cursor"))
 
 
+class PipelinesFailed(RuntimeError):
+    """Raised after a strict run in which pages of some pipelines failed the quality suite."""
+
+    def __init__(self, failed: dict[str, str]):
+        self.failed = failed
+        super().__init__(f"{len(failed)} pipeline(s) failed: " + "; ".join(f"{name}: {text}" for name, text in failed.items()))
+
+
+def raise_for_failed_pipelines(summary: DataFrame) -> None:
+    """Raise PipelinesFailed if the summary of a strict run has a failed pipeline."""
+    rows = summary.where(F.col("status") == "failed").select("pipeline_name", "error_message").orderBy("pipeline_name").collect()
+    if rows:
+        raise PipelinesFailed({r.pipeline_name: r.error_message for r in rows})
+
+
 # Backfill ----------------------------------------------------------------------
 
 def backfill_reset(wh: Warehouse, pipeline_name: str, run_id: str, now: datetime = DEFAULT_NOW) -> DataFrame:
