@@ -42,3 +42,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_of(jobs.quarantine_by_rule(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "failed_rule" in scan and "payload" not in scan
+
+
+def parsing_filters(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Filter " in line and ("from_json" in line or "lambdafunction" in line)]
+
+
+def test_suite_results_are_computed_once(spark, sf001):
+    assert not parsing_filters(plan_of(jobs.quality_suite(spark, sf001)))
