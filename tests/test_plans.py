@@ -50,3 +50,7 @@ def parsing_filters(plan: str) -> list[str]:
 
 def test_suite_results_are_computed_once(spark, sf001):
     assert not parsing_filters(plan_of(jobs.quality_suite(spark, sf001)))
+
+
+def test_gate_results_are_computed_once(spark, sf001):
+    assert not parsing_filters(plan_of(jobs.strict_gate(spark, sf001)))
