@@ -3,6 +3,8 @@
 import pytest
 
 from tidemark import jobs
+from tidemark.operators.routing import route
+from tidemark.sources.tables import TableFolder
 
 READ_ONLY = [
     "record_failures", "rule_schema", "rule_required_fields", "rule_freshness", "rule_uniqueness", "quality_suite",
@@ -54,3 +56,8 @@ def test_suite_results_are_computed_once(spark, sf001):
 
 def test_gate_results_are_computed_once(spark, sf001):
     assert not parsing_filters(plan_of(jobs.strict_gate(spark, sf001)))
+
+
+def test_value_checks_parse_a_payload_once(spark, sf001):
+    plan = plan_of(route(TableFolder(spark, sf001).feed_events, None, check_values=True))
+    assert plan.count("from_json") < 10

@@ -151,14 +151,17 @@ def dated_backfill(wh: Warehouse, from_day: date, to_day: date, run_id: str, now
     wh.processed.create(wh.read("processed_event_ids"))
     bronze = wh.read("raw_events")
 
-    def routed(_):
+    def missing(_):
         day = utc_date(parse_iso_utc(F.col("occurred_at")))
         feed = wh.read("feed_events").where(day.between(F.lit(from_day), F.lit(to_day))).withColumn("_id", id_key(F.col("event_id")))
-        missing = feed.join(bronze.select(F.col("event_id").alias("_id")), "_id", "left_anti").drop("_id")
-        return route(missing, None, now, keep=("payload", "occurred_at"), check_values=True)
+        return feed.join(bronze.select(F.col("event_id").alias("_id")), "_id", "left_anti").drop("_id")
+
+    def routed(done):
+        return route(done["missing"], None, now, keep=("payload", "occurred_at"), check_values=True)
 
     staged = wh.staged(run_id, [
         ("before", lambda done: daily_event_metrics(silver_view(wh))),
+        ("missing", missing),
         ("routed", routed),
         ("bronze", lambda done: new_bronze_rows(done["routed"].where("outcome = 'accepted'"), bronze, now)),
     ])
