@@ -4,6 +4,7 @@ import pytest
 
 from tidemark import jobs
 from tidemark.operators.routing import route
+from tidemark.plans.recovery import unusable_values
 from tidemark.sources.tables import TableFolder
 
 READ_ONLY = [
@@ -61,3 +62,9 @@ def test_gate_results_are_computed_once(spark, sf001):
 def test_value_checks_parse_a_payload_once(spark, sf001):
     plan = plan_of(route(TableFolder(spark, sf001).feed_events, None, check_values=True))
     assert plan.count("from_json") < 10
+
+
+def test_silver_and_its_repair_parse_a_payload_once(spark, sf001):
+    tables = TableFolder(spark, sf001)
+    assert not parsing_filters(plan_of(jobs.silver_events(spark, sf001)))
+    assert not parsing_filters(plan_of(unusable_values(tables.raw_events, tables.quarantine_events)))

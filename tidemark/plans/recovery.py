@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions import id_key, iso_z_text, parse_iso_utc, payload_value, utc_date, value_decimal
-from tidemark.operators.models import BRONZE_COLUMNS, daily_event_metrics, hidden_ids
+from tidemark.operators.models import BRONZE_COLUMNS, daily_event_metrics, with_hidden
 from tidemark.operators.routing import route
 from tidemark.operators.rules import DEFAULT_NOW, MSG_NOT_A_NUMBER, MSG_NULL_VALUE, UNUSABLE_VALUE
 from tidemark.plans.flagship import routed_quarantine_rows
@@ -38,10 +38,12 @@ def repeated_rows(bronze: DataFrame) -> DataFrame:
 
 def unusable_values(bronze: DataFrame, quarantine: DataFrame, releases: DataFrame | None = None) -> DataFrame:
     """Visible bronze rows with a value that silver can't type, or that is null, with a ``failure_message``."""
-    rows = bronze.withColumn("_v", payload_value(F.col("payload"))).where(F.col("_v").isNotNull())
-    rows = rows.where(value_decimal(F.col("payload"), F.col("_v")).isNull())
-    message = F.when(F.is_variant_null("_v"), MSG_NULL_VALUE).otherwise(MSG_NOT_A_NUMBER)
-    return rows.withColumn("failure_message", message).drop("_v").join(hidden_ids(quarantine, releases), "event_id", "left_anti")
+    payload, value = F.col("payload"), F.col("_v")
+    message = F.when(F.is_variant_null(value), MSG_NULL_VALUE).otherwise(MSG_NOT_A_NUMBER)
+    usable = value.isNull() | value_decimal(payload, value).isNotNull()
+    rows = bronze.withColumn("_v", payload_value(payload)).select(
+        *bronze.columns, message.alias("failure_message"), usable.alias("_dropped"))
+    return with_hidden(rows, quarantine, releases).where(~F.col("_hidden")).select(*bronze.columns, "failure_message")
 
 
 def repair_layers(wh: Warehouse, run_id: str, now: datetime = DEFAULT_NOW) -> None:
